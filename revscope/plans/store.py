@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope import schema as S
-from revscope.functions.text import is_nonblank
+from revscope.functions.text import is_blank_value, is_nonblank
 from revscope.operators.joins import join_user_index
 from revscope.session import prepare
 
@@ -110,14 +110,22 @@ class ReviewStore:
         """The copy to filter: product-first when products are given, else user-first.
 
         Without a user-first copy, user lookups fetch their pairs from the
-        product-first copy through the user index.
+        product-first copy through the user index; blank names, which the
+        index leaves out, are read from the copy directly.
         """
         if products is not None or users is None:
             return self.product_first()
         if self.by_user is not None:
             return self.user_first()
-        postings = self.index().where(F.col("user_name").isin(users)) if users else self.index().where(F.lit(False))
-        return join_user_index(self.product_first(), postings)
+        # The index holds no blank names, so blank probes read the copy directly.
+        keyed = [u for u in users if not is_blank_value(u)]
+        blank = [u for u in users if is_blank_value(u)]
+        first = self.product_first()
+        postings = self.index().where(F.col("user_name").isin(keyed) if keyed else F.lit(False))
+        found = join_user_index(first, postings)
+        if blank:
+            found = found.unionByName(first.where(F.col("user_name").isin(blank)))
+        return found
 
 
 def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = True,
