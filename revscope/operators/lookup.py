@@ -84,7 +84,7 @@ def lookup_pair_in_range(source, product: str, user: str, start, end) -> DataFra
 
 def lookup_user_first_in_range(source, user: str, product: str, start, end) -> DataFrame:
     """The pair-in-range lookup answered from the user-first layout."""
-    df = source if isinstance(source, DataFrame) else source.user_first()
+    df = source if isinstance(source, DataFrame) else source.user_first(_key(user))
     return df.where(review_condition(_key(product), _key(user), start, end))
 
 

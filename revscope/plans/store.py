@@ -12,9 +12,19 @@ plus a user-to-product index:
 Range partitioning includes the trailing sort columns, so a product or
 user that holds a large share of the rows is spread over many files
 instead of landing in one task. Times are written as microsecond
-timestamps so range filters use Parquet statistics. The copies are
-written into a fresh folder and a manifest is written last; a store is
-opened only through its manifest, so readers never see a half-built store.
+timestamps so range filters use Parquet statistics.
+
+Large stores are also split into hash buckets of the leading key, stored as
+a ``bucket=<n>`` partition folder. A lookup names the buckets of its keys,
+so Spark lists and opens only those folders instead of every file footer.
+The bucket count follows the row count (one bucket per
+``ROWS_PER_BUCKET`` rows, a power of two); small stores have no buckets.
+Range partitioning leads with the bucket, so each task writes files for
+few buckets.
+
+The copies are written into a fresh folder and a manifest is written last;
+a store is opened only through its manifest, so readers never see a
+half-built store.
 """
 
 from __future__ import annotations
@@ -22,17 +32,43 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revscope import schema as S
 from revscope.functions.text import is_blank_value, is_nonblank
-from revscope.operators.joins import join_user_index
+from revscope.operators.joins import bounded_broadcast
 from revscope.session import prepare
 
 PRODUCT_FIRST = ["product_id", "user_name", "comment_time"]
 USER_FIRST = ["user_name", "product_id", "comment_time"]
 MANIFEST = "_manifest"
+BUCKET = "bucket"
+ROWS_PER_BUCKET = 50_000_000
+MAX_BUCKETS = 4096
+
+
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
+    """Buckets for a copy of ``rows`` rows: a power of two, 1 for small copies."""
+    buckets = 1
+    while buckets * rows_per_bucket < rows and buckets < max_buckets:
+        buckets *= 2
+    return buckets
+
+
+def key_bucket(col: Column, buckets: int) -> Column:
+    """Hash bucket of a key; folds to a literal when the key is a literal."""
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def bucket_condition(key: str, values: list | None, buckets: int) -> Column | None:
+    """Partition predicate selecting the buckets of the given key values."""
+    if buckets <= 1 or values is None:
+        return None
+    if not values:
+        return F.lit(False)
+    return F.col(BUCKET).isin([key_bucket(F.lit(v), buckets) for v in values])
 
 
 def _clustered(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
@@ -42,22 +78,43 @@ def _clustered(df: DataFrame, keys: list[str], partitions: int | None) -> DataFr
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int | None = None,
-                    mode: str = "errorifexists") -> None:
-    """Write ``df`` range-partitioned and sorted by ``keys`` as Parquet."""
-    prepare(df.sparkSession)
-    _clustered(df, keys, partitions).write.mode(mode).parquet(path)
-
+                    mode: str = "errorifexists", buckets: int = 1) -> None:
+    """Write ``df`` range-partitioned and sorted by ``keys`` as Parquet.
 
-def cluster_by_product(reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    With ``buckets`` > 1 the rows are also split into ``bucket=<n>`` folders
+    by a hash of the first key.
+    """
+    prepare(df.sparkSession)
+    if buckets > 1:
+        bucketed = df.withColumn(BUCKET, key_bucket(F.col(keys[0]), buckets))
+        _clustered(bucketed, [BUCKET, *keys], partitions).write.mode(mode).partitionBy(BUCKET).parquet(path)
+    else:
+        _clustered(df, keys, partitions).write.mode(mode).parquet(path)
+
+
+def read_layout(spark: SparkSession, path: str, schema: T.StructType, buckets: int = 1,
+                key: str | None = None, values: list | None = None) -> DataFrame:
+    """Read a written layout with its known schema, pruned to the buckets of ``values``."""
+    if buckets <= 1:
+        return spark.read.schema(schema).parquet(path)
+    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
+    df = spark.read.schema(full).parquet(path)
+    cond = bucket_condition(key, values, buckets) if key else None
+    if cond is not None:
+        df = df.where(cond)
+    return df.select(*[f.name for f in schema.fields])
+
+
+def cluster_by_product(reviews: DataFrame, path: str, partitions: int | None = None, buckets: int = 1) -> DataFrame:
     """Write reviews clustered by product, user, time; return the written store."""
-    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, PRODUCT_FIRST, partitions)
-    return reviews.sparkSession.read.parquet(path)
+    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, PRODUCT_FIRST, partitions, buckets=buckets)
+    return read_layout(reviews.sparkSession, path, S.REVIEWS, buckets)
 
 
-def cluster_by_user(reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+def cluster_by_user(reviews: DataFrame, path: str, partitions: int | None = None, buckets: int = 1) -> DataFrame:
     """Write reviews clustered by user, product, time; return the written store."""
-    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, USER_FIRST, partitions)
-    return reviews.sparkSession.read.parquet(path)
+    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, USER_FIRST, partitions, buckets=buckets)
+    return read_layout(reviews.sparkSession, path, S.REVIEWS, buckets)
 
 
 def user_index_pairs(reviews: DataFrame) -> DataFrame:
@@ -69,8 +126,10 @@ def user_index_pairs(reviews: DataFrame) -> DataFrame:
     )
 
 
-def write_user_index(pairs: DataFrame, path: str, partitions: int | None = None, mode: str = "errorifexists") -> None:
-    write_clustered(pairs.select("user_name", "product_id"), path, ["user_name", "product_id"], partitions, mode)
+def write_user_index(pairs: DataFrame, path: str, partitions: int | None = None, mode: str = "errorifexists",
+                     buckets: int = 1) -> None:
+    write_clustered(pairs.select("user_name", "product_id"), path, ["user_name", "product_id"], partitions, mode,
+                    buckets)
 
 
 def rebalance(df: DataFrame, n: int, keys: list[str] | None = None) -> DataFrame:
@@ -94,17 +153,19 @@ class ReviewStore:
     by_product: str
     user_index: str
     by_user: str | None = None
+    buckets: int = 1
 
-    def product_first(self) -> DataFrame:
-        return self.spark.read.parquet(self.by_product)
+    def product_first(self, products: list | None = None) -> DataFrame:
+        """The product-first copy, pruned to the buckets of ``products`` when given."""
+        return read_layout(self.spark, self.by_product, S.REVIEWS, self.buckets, "product_id", products)
 
-    def user_first(self) -> DataFrame:
+    def user_first(self, users: list | None = None) -> DataFrame:
         if self.by_user is None:
             raise ValueError("this store has no user-first copy")
-        return self.spark.read.parquet(self.by_user)
+        return read_layout(self.spark, self.by_user, S.REVIEWS, self.buckets, "user_name", users)
 
-    def index(self) -> DataFrame:
-        return self.spark.read.parquet(self.user_index)
+    def index(self, users: list | None = None) -> DataFrame:
+        return read_layout(self.spark, self.user_index, S.USER_INDEX, self.buckets, "user_name", users)
 
     def reviews_for(self, products=None, users=None) -> DataFrame:
         """The copy to filter: product-first when products are given, else user-first.
@@ -114,48 +175,60 @@ class ReviewStore:
         index leaves out, are read from the copy directly.
         """
         if products is not None or users is None:
-            return self.product_first()
+            return self.product_first(products)
         if self.by_user is not None:
-            return self.user_first()
-        # The index holds no blank names, so blank probes read the copy directly.
+            return self.user_first(users)
         keyed = [u for u in users if not is_blank_value(u)]
         blank = [u for u in users if is_blank_value(u)]
-        first = self.product_first()
-        postings = self.index().where(F.col("user_name").isin(keyed) if keyed else F.lit(False))
-        found = join_user_index(first, postings)
+        found = self._via_index(keyed)
         if blank:
-            found = found.unionByName(first.where(F.col("user_name").isin(blank)))
+            found = found.unionByName(self.product_first().where(F.col("user_name").isin(blank)))
         return found
 
+    def _via_index(self, users: list) -> DataFrame:
+        postings = self.index(users).where(F.col("user_name").isin(users) if users else F.lit(False))
+        keys = ["product_id", "user_name"]
+        if self.buckets <= 1:
+            return self.product_first().join(bounded_broadcast(postings.distinct()), keys, "left_semi")
+        # Joining on the bucket lets dynamic partition pruning skip other buckets.
+        full = T.StructType(S.REVIEWS.fields + [T.StructField(BUCKET, T.IntegerType())])
+        first = self.spark.read.schema(full).parquet(self.by_product)
+        postings = postings.distinct().withColumn(BUCKET, key_bucket(F.col("product_id"), self.buckets))
+        return first.join(bounded_broadcast(postings), [BUCKET, *keys], "left_semi").select(*S.REVIEW_COLUMNS)
+
 
 def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = True,
-                       partitions: int | None = None) -> ReviewStore:
+                       partitions: int | None = None, buckets: int | None = None) -> ReviewStore:
     """Write the product-first copy, then derive the user copy and index from it.
 
     All parts go under ``root`` (a new folder); the manifest is written last.
+    ``buckets`` defaults to a count chosen from the number of rows.
     """
     spark = reviews.sparkSession
     prepare(spark)
+    if buckets is None:
+        buckets = bucket_count(reviews.count())
     by_product = f"{root}/by_product"
-    write_clustered(reviews.select(*S.REVIEW_COLUMNS), by_product, PRODUCT_FIRST, partitions)
-    written = spark.read.parquet(by_product)
+    write_clustered(reviews.select(*S.REVIEW_COLUMNS), by_product, PRODUCT_FIRST, partitions, buckets=buckets)
+    written = read_layout(spark, by_product, S.REVIEWS, buckets)
     by_user = None
     if with_user_copy:
         by_user = f"{root}/by_user"
-        write_clustered(written, by_user, USER_FIRST, partitions)
+        write_clustered(written, by_user, USER_FIRST, partitions, buckets=buckets)
     index = f"{root}/user_index"
-    write_user_index(user_index_pairs(written), index, partitions)
-    manifest = {"by_product": by_product, "by_user": by_user, "user_index": index}
+    write_user_index(user_index_pairs(written), index, partitions, buckets=buckets)
+    manifest = {"by_product": by_product, "by_user": by_user, "user_index": index, "buckets": buckets}
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode(
         "errorifexists"
     ).text(f"{root}/{MANIFEST}")
-    return ReviewStore(spark, root, by_product, index, by_user)
+    return ReviewStore(spark, root, by_product, index, by_user, buckets)
 
 
 def open_store(spark: SparkSession, root: str) -> ReviewStore:
     """Open a published store through its manifest."""
     manifest = json.loads(spark.read.text(f"{root}/{MANIFEST}").first()[0])
-    return ReviewStore(spark, root, manifest["by_product"], manifest["user_index"], manifest.get("by_user"))
+    return ReviewStore(spark, root, manifest["by_product"], manifest["user_index"], manifest.get("by_user"),
+                       int(manifest.get("buckets", 1)))
 
 
 def index_wide_rows(wide_reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -63,3 +64,14 @@ def test_times_are_stored_as_micros(spark, mid_dir, scratch):
     files = [f for f in spark.read.parquet(path).inputFiles()]
     schema = pq.read_schema(files[0].replace("file://", ""))
     assert str(schema.field("comment_time").type).startswith("timestamp[us")
+
+
+def test_bucketed_store_prunes_to_the_probed_buckets(spark, mid_dir, scratch):
+    reviews = read_reviews(spark, mid_dir)
+    built = store.build_review_store(reviews, f"{scratch}/store", buckets=8)
+    hits = lookup.lookup_products(built, ["10037554"])
+    plan = _plan(hits)
+    # The probe's bucket folds to a literal, so only that folder is listed and read.
+    assert re.search(r"PartitionFilters: \[isnotnull\(bucket#\d+\), \(bucket#\d+ = \d+\)\]", plan), plan
+    assert Counter(map(tuple, hits.collect())) == Counter(map(tuple, lookup.lookup_products(reviews, ["10037554"]).collect()))
+    assert store.bucket_count(10) == 1 and store.bucket_count(store.ROWS_PER_BUCKET * 3) == 4
