@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revscope.operators import filters
+from revscope.operators import filters, quality
 from revscope.plans import maintenance
 from revscope.plans.review_queries import NONBLANK_SQL
 from revscope.plans.store import user_index_pairs
@@ -145,3 +145,37 @@ def merge_user_index(spark: SparkSession, data_dir: str) -> DataFrame:
     index = maintenance.VersionedIndex(spark, f"{run_folder(spark, 'user-index')}/user_index")
     index.merge(user_index_pairs(read_reviews(spark, data_dir)))
     return index.merge(user_index_pairs(L.accepted_reviews(lines)))
+
+
+LATE_LINES_REPORT_SQL = (
+    "WITH timed AS (SELECT l.landed_at, a.comment_time, "
+    "epoch_us(l.landed_at) - epoch_us(a.comment_time) AS delay FROM review_lines l JOIN ("
+    + ACCEPTED_SQL
+    + "SELECT line_id, comment_time FROM accepted) a USING (line_id) WHERE a.comment_time IS NOT NULL) "
+    "SELECT strftime(comment_time AT TIME ZONE 'UTC', '%Y-%m') AS review_month, count(*) AS n_lines, "
+    "count(*) FILTER (WHERE delay > 30 * 86400000000) AS late_30d, "
+    "count(*) FILTER (WHERE delay > 90 * 86400000000) AS late_90d, "
+    "count(*) FILTER (WHERE delay > 365 * 86400000000) AS late_365d, "
+    "max(floor(delay / 86400000000))::BIGINT AS max_delay_days FROM timed GROUP BY review_month"
+)
+
+
+def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review month, accepted lines and how many landed 30, 90 and 365 days late."""
+    return quality.late_lines_report(_lines(spark, data_dir))
+
+
+RESENT_OVERLAP_REPORT_SQL = (
+    "WITH resent AS (SELECT line_id, source_file, 'reviews/' || substr(source_file, 16) AS original_file, line "
+    "FROM review_lines WHERE starts_with(source_file, 'reviews/resent/')), "
+    "originals AS (SELECT DISTINCT source_file AS original_file, line FROM review_lines "
+    "WHERE NOT starts_with(source_file, 'reviews/resent/')) "
+    "SELECT r.source_file, r.original_file, count(*) AS n_lines, "
+    "count(*) FILTER (WHERE EXISTS (SELECT 1 FROM originals o WHERE o.original_file = r.original_file "
+    "AND o.line = r.line)) AS n_matching FROM resent r GROUP BY r.source_file, r.original_file"
+)
+
+
+def resent_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per re-delivered file, its lines and how many repeat a line of the original delivery."""
+    return quality.resent_overlap_report(_lines(spark, data_dir))

@@ -106,22 +106,31 @@ class WideReviewStream:
     Every write is keyed by the batch id and overwrites on replay.
     """
 
-    BUCKETS = 64
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
         self.cells_path = f"{self.root}/cells"
         self.touched_path = f"{self.root}/touched"
         self.reviews_path = f"{self.root}/reviews"
 
     def _bucket(self, col):
-        return F.pmod(F.xxhash64(col), F.lit(self.BUCKETS)).cast("int")
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         relevant = batch.where(F.col("family").isin(wide.USER_FAMILY, wide.REVIEW_FAMILY)).select(*S.CELL_COLUMNS)
         relevant = relevant.withColumn("bucket", self._bucket(F.col("row_key")))
-        relevant.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.cells_path}/batch={batch_id}")
+        # One shuffle by bucket, so each bucket folder gets few files per batch.
+        relevant.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.cells_path}/batch={batch_id}"
+        )
         touched = batch.select("row_key").distinct().withColumn("bucket", self._bucket(F.col("row_key")))
         touched.write.mode("overwrite").parquet(f"{self.touched_path}/batch={batch_id}")
         touched = self.spark.read.parquet(f"{self.touched_path}/batch={batch_id}")

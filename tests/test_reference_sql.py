@@ -55,6 +55,8 @@ CASES = [
     (line_queries.quarantine_bad_lines, line_queries.QUARANTINE_BAD_LINES_SQL),
     (line_queries.append_review_files, line_queries.APPEND_REVIEW_FILES_SQL),
     (line_queries.merge_user_index, line_queries.MERGE_USER_INDEX_SQL),
+    (line_queries.late_lines_report, line_queries.LATE_LINES_REPORT_SQL),
+    (line_queries.resent_overlap_report, line_queries.RESENT_OVERLAP_REPORT_SQL),
     (jobs.pair_range_search_job, jobs.PAIR_RANGE_SEARCH_JOB_SQL),
     (jobs.user_first_pair_range_job, jobs.USER_FIRST_PAIR_RANGE_JOB_SQL),
     (jobs.dual_index_search_job, jobs.DUAL_INDEX_SEARCH_JOB_SQL),
