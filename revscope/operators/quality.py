@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.text import parse_review_time
-from revscope.sources.lines import FIELD_COUNT, line_fields
+from revscope.sources.lines import FIELD_COUNT, field, line_fields
 
 RESENT_MARK = "reviews/resent/"
 
@@ -24,7 +24,7 @@ def late_lines_report(lines: DataFrame, thresholds_days: tuple[int, ...] = (30,
     shuffle carries a handful of rows per task.
     """
     fields = lines.select("landed_at", line_fields(F.col("line")).alias("f")).where(F.size("f") == FIELD_COUNT)
-    timed = fields.select("landed_at", parse_review_time(F.col("f")[2]).alias("comment_time")).where(
+    timed = fields.select("landed_at", parse_review_time(field(F.col("f"), 2)).alias("comment_time")).where(
         F.col("comment_time").isNotNull()
     )
     delay = F.unix_micros("landed_at") - F.unix_micros("comment_time")

@@ -47,6 +47,8 @@ MANIFEST = "_manifest"
 BUCKET = "bucket"
 ROWS_PER_BUCKET = 50_000_000
 MAX_BUCKETS = 4096
+# Target rows per written file of a published store (a few hundred MB of reviews).
+ROWS_PER_FILE = 4_000_000
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
@@ -202,12 +204,15 @@ def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = Tru
     """Write the product-first copy, then derive the user copy and index from it.
 
     All parts go under ``root`` (a new folder); the manifest is written last.
-    ``buckets`` defaults to a count chosen from the number of rows.
+    ``buckets`` and ``partitions`` (files per copy) default to counts chosen
+    from the number of rows.
     """
     spark = reviews.sparkSession
     prepare(spark)
-    if buckets is None:
-        buckets = bucket_count(reviews.count())
+    if buckets is None or partitions is None:
+        rows = reviews.count()
+        buckets = bucket_count(rows) if buckets is None else buckets
+        partitions = partitions or max(buckets, -(-rows // ROWS_PER_FILE))
     by_product = f"{root}/by_product"
     write_clustered(reviews.select(*S.REVIEW_COLUMNS), by_product, PRODUCT_FIRST, partitions, buckets=buckets)
     written = read_layout(spark, by_product, S.REVIEWS, buckets)

@@ -20,9 +20,18 @@ FIELD_COUNT = 4
 
 
 def line_fields(line: Column) -> Column:
-    """The tab-separated fields of a raw line after the end-of-line clean-up."""
-    cleaned = F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), r"\t+\z", "")
-    return F.split(cleaned, "\t", -1)
+    """The tab-separated fields of a raw line after the end-of-line clean-up.
+
+    Built-in trims instead of regular expressions keep this cheap: it runs
+    once per delivered line.
+    """
+    without_cr = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.split(F.rtrim(without_cr, F.lit("\t")), "\t", -1)
+
+
+def field(fields: Column, i: int) -> Column:
+    """Field ``i`` (0-based) of a split line, null when the line is shorter."""
+    return F.get(fields, i)
 
 
 def is_well_formed(line: Column) -> Column:
@@ -39,10 +48,10 @@ def split_review_lines(lines: DataFrame) -> DataFrame:
     fields = lines.select("line_id", line_fields(F.col("line")).alias("f"))
     return fields.where(F.size("f") == FIELD_COUNT).select(
         "line_id",
-        F.col("f")[0].alias("product_id"),
-        F.col("f")[1].alias("user_name"),
-        F.col("f")[2].alias("time_text"),
-        F.col("f")[3].alias("comment_text"),
+        field(F.col("f"), 0).alias("product_id"),
+        field(F.col("f"), 1).alias("user_name"),
+        field(F.col("f"), 2).alias("time_text"),
+        field(F.col("f"), 3).alias("comment_text"),
     )
 
 
@@ -79,6 +88,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     f = line_fields(F.col("line"))
     reason = (
         F.when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
-        .when(parse_review_time(f[2]).isNull(), F.lit("bad_time"))
+        .when(parse_review_time(field(f, 2)).isNull(), F.lit("bad_time"))
     )
     return lines.select("line_id", "source_file", "line_no", "line", reason.alias("reason"))
