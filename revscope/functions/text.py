@@ -54,6 +54,12 @@ def parse_review_time(col: Column) -> Column:
     return F.when(col.rlike(TIME_TEXT), parsed)
 
 
+def parse_time(df, col: str = "time_text"):
+    """Add ``comment_time`` (UTC) and ``epoch_ms`` parsed from a time-text column."""
+    parsed = parse_review_time(F.col(col))
+    return df.withColumn("comment_time", parsed).withColumn("epoch_ms", F.unix_millis(F.col("comment_time")))
+
+
 def format_review_time(col: Column) -> Column:
     """Render a timestamp as yyyy-MM-dd HH:mm:ss in the session zone (UTC in jobs)."""
     return F.date_format(col, TIME_FORMAT)

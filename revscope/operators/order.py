@@ -16,12 +16,16 @@ def ordered_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
     The sort is range-partitioned across tasks and checkpointed to the shared
     checkpoint folder; each row's position is its partition's offset plus its
-    index within the partition. The only single-task step is the running sum
-    over one count per partition.
+    index within the partition. Identical rows take consecutive positions in
+    input order. The only single-task step is the running sum over one count
+    per partition.
     """
     keys = keys or REVIEW_COLUMNS
     cols = df.columns
-    ordered = df.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).checkpoint(eager=True)
+    # A per-row tiebreak lets the range partitioner split runs of identical rows.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = tied.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("_tie")).drop("_tie")
+    ordered = ordered.checkpoint(eager=True)
     indexed = ordered.select(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),

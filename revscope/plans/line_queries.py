@@ -8,8 +8,8 @@ lazy DataFrame. The ``*_SQL`` constants state the same results in SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from revscope.functions.text import parse_time
 from revscope.operators import filters, quality
 from revscope.plans import maintenance
 from revscope.plans.review_queries import NONBLANK_SQL
@@ -67,8 +67,8 @@ PARSE_TIME_SQL = (
 
 def parse_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed line's time text, its UTC instant and epoch milliseconds."""
-    parsed = L.ingest_lines(_lines(spark, data_dir), keep_time_text=True)
-    return parsed.select("line_id", "time_text", "comment_time", F.unix_millis("comment_time").alias("epoch_ms"))
+    fields = L.split_review_lines(_lines(spark, data_dir)).select("line_id", "time_text")
+    return parse_time(fields, "time_text").select("line_id", "time_text", "comment_time", "epoch_ms")
 
 
 FILTER_TIME_SHAPE_SQL = (

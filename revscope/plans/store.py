@@ -73,10 +73,20 @@ def bucket_condition(key: str, values: list | None, buckets: int) -> Column | No
     return F.col(BUCKET).isin([key_bucket(F.lit(v), buckets) for v in values])
 
 
+TIE = "_tie"
+
+
 def _clustered(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    """Range-partition by ``keys`` plus a per-row tiebreak, then sort within partitions.
+
+    The tiebreak lets the range partitioner cut even a run of identical keys
+    (repeated rows of one hot pair) into several partitions.
+    """
     ordered = [F.col(k).asc_nulls_first() for k in keys]
-    parted = df.repartitionByRange(partitions, *ordered) if partitions else df.repartitionByRange(*ordered)
-    return parted.sortWithinPartitions(*ordered)
+    tied = df.withColumn(TIE, F.monotonically_increasing_id())
+    by = [*ordered, F.col(TIE)]
+    parted = tied.repartitionByRange(partitions, *by) if partitions else tied.repartitionByRange(*by)
+    return parted.sortWithinPartitions(*ordered).drop(TIE)
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int | None = None,

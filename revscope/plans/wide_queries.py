@@ -73,6 +73,10 @@ def wide_to_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wide_reviews(spark, data_dir)
 
 
+SCAN_WIDE_TABLE_SQL = "SELECT row_key, family, qualifier, version, value FROM review_cells"
+ENSURE_TABLE_SQL = SCAN_WIDE_TABLE_SQL
+
+
 def scan_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell version of the registered wide table, unchanged."""
     return _scan_wide_table(spark, table=_source_table(spark, data_dir))

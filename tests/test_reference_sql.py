@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revscope.plans import jobs, line_queries, review_queries
+from revscope.plans import jobs, line_queries, review_queries, wide_queries
 from tests.helpers import assert_same_bag, duck
 
 CASES = [
@@ -57,6 +57,8 @@ CASES = [
     (line_queries.merge_user_index, line_queries.MERGE_USER_INDEX_SQL),
     (line_queries.late_lines_report, line_queries.LATE_LINES_REPORT_SQL),
     (line_queries.resent_overlap_report, line_queries.RESENT_OVERLAP_REPORT_SQL),
+    (wide_queries.scan_wide_table, wide_queries.SCAN_WIDE_TABLE_SQL),
+    (wide_queries.ensure_table, wide_queries.ENSURE_TABLE_SQL),
     (jobs.pair_range_search_job, jobs.PAIR_RANGE_SEARCH_JOB_SQL),
     (jobs.user_first_pair_range_job, jobs.USER_FIRST_PAIR_RANGE_JOB_SQL),
     (jobs.dual_index_search_job, jobs.DUAL_INDEX_SEARCH_JOB_SQL),
