@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revscope.functions.text import parse_time
+from revscope.functions.text import parse_time as _parse_time
 from revscope.operators import filters, quality
 from revscope.plans import maintenance
 from revscope.plans.review_queries import NONBLANK_SQL
@@ -68,7 +68,7 @@ PARSE_TIME_SQL = (
 def parse_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed line's time text, its UTC instant and epoch milliseconds."""
     fields = L.split_review_lines(_lines(spark, data_dir)).select("line_id", "time_text")
-    return parse_time(fields, "time_text").select("line_id", "time_text", "comment_time", "epoch_ms")
+    return _parse_time(fields, "time_text").select("line_id", "time_text", "comment_time", "epoch_ms")
 
 
 FILTER_TIME_SHAPE_SQL = (
