@@ -12,6 +12,7 @@ from revscope import schema as S
 from revscope.operators import groups, order, stats
 from revscope.sources.tables import read_reviews
 
+# Made-up reviews with null fields and non-ASCII names.
 ROWS = [
     ("10000001", "b", datetime(2016, 1, 2), "x"),
     ("10000001", "b", None, "y"),

@@ -15,6 +15,10 @@ T = "2016-05-29 02:48:22"
 BOM = "﻿"
 
 
+# Lines here are made up for the tests; many are damaged on purpose (stray tabs,
+# carriage returns, byte-order marks, impossible times).
+
+
 def _lines(spark, texts, path="reviews/2016-05/20000001_UTF-8_1.txt"):
     landed = datetime(2017, 1, 1, tzinfo=timezone.utc)
     rows = [(i, path, i + 1, landed, t) for i, t in enumerate(texts)]

@@ -11,6 +11,7 @@ from revscope import schema as S
 from revscope.plans.maintenance import ReviewLedgerStore, VersionedIndex, quarantine_bad_lines
 from revscope.plans.store import user_index_pairs
 
+# Delivered lines below are made up for the tests.
 T = "2016-05-29 02:48:22"
 
 

@@ -9,6 +9,7 @@ from revscope.functions.keys import compose_key, split_key, swap_key
 from revscope.functions.payload import explode_packed, pack_payload, unpack_payload
 from revscope.operators.groups import concat_by_pair
 
+# Made-up reviews whose texts hold the payload separators on purpose.
 ROWS = [
     ("20000001", "a***b", datetime(2016, 5, 9, 2, 48, 22), "a, b; c - d"),
     ("20000001", "a***b", datetime(2016, 5, 9, 2, 48, 22), "a, b; c - d"),

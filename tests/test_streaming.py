@@ -8,6 +8,7 @@ from datetime import datetime
 from revscope import schema as S
 from revscope.streaming import reviews as streams
 
+# Landed lines and cells below are made up for the tests.
 T = "2016-05-29 02:48:22"
 
 

@@ -19,6 +19,7 @@ def B(text: str) -> bytearray:
     return bytearray(text.encode())
 
 
+# Made-up cells; the last value holds deliberately invalid UTF-8 bytes.
 CELLS = [
     (B("20000001a***b"), "user", B("u1"), 2, B("a***b")),
     (B("20000001a***b"), "user", B("u1"), 1, B("old")),
