@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revscope.operators.joins import bounded_broadcast
+
 
 def glob_regex(glob: str) -> str:
     """A Java regex that matches exactly the paths the glob matches."""
@@ -68,3 +70,45 @@ def scan_text_tree(spark: SparkSession, root: str, name_glob: str = "*.txt") ->
         .text(root)
         .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
     )
+
+
+def read_review_files(spark: SparkSession, paths, recursive: bool = True, name_glob: str | None = None) -> DataFrame:
+    """Delivered review text files as raw lines: line_id, source_file, line_no, landed_at, line.
+
+    ``landed_at`` is the file's modification time. Line numbers are exact even
+    when a large file is split over many tasks: each split knows its byte
+    offset in the file, so a line's number is its index within the split
+    plus the line counts of the file's earlier splits. Only one small row per
+    split is aggregated for the offsets, and that table is broadcast when its
+    size allows. Ids come from ``monotonically_increasing_id`` over the fixed
+    file splits, so a recomputed partition gets the same ids. ``line_id`` is
+    unique within one read; write the result once to keep the ids.
+    """
+    reader = spark.read
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    raw = reader.text(paths).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("line_id"),
+    )
+    blocks = raw.groupBy("source_file", "block_start").agg(
+        F.min("line_id").alias("first_id"), F.count(F.lit(1)).alias("n")
+    )
+    earlier = Window.partitionBy("source_file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "source_file", "block_start", "first_id",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+    )
+    numbered = raw.join(bounded_broadcast(offsets), ["source_file", "block_start"])
+    return numbered.select(
+        "line_id",
+        "source_file",
+        (F.col("before") + F.col("line_id") - F.col("first_id") + 1).cast("int").alias("line_no"),
+        "landed_at",
+        "line",
+    )

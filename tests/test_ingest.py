@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from revscope import schema as S
 from revscope.operators.filters import filter_time_shape
 from revscope.sources.lines import classify_lines, filter_well_formed, ingest_lines, split_review_lines
-from revscope.sources.text import glob_regex, scan_text_tree, select_by_glob
+from revscope.sources.text import glob_regex, read_review_files, scan_text_tree, select_by_glob
 
 T = "2016-05-29 02:48:22"
 BOM = "﻿"
@@ -116,3 +116,25 @@ def test_text_files_round_trip(spark, scratch):
         )
     read = scan_text_tree(spark, f"{scratch}/reviews", "part-*")
     assert sorted(r.line for r in read.collect()) == sorted(texts)
+
+
+def test_review_files_get_exact_line_numbers(spark, scratch):
+    # Made-up delivery: two month folders, one file large enough to be split.
+    big = [f"20000001\tu{i}\t{T}\ttext {i}" for i in range(3000)]
+    small = [f"20000002\ta***b\t{T}\tone", "", f"20000002\tc***d\t{T}\ttwo"]
+    for folder, rows in (("2016-05/20000001_UTF-8_1", big), ("2016-06/20000002_UTF-8_1", small)):
+        spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(f"{scratch}/reviews/{folder}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        lines = read_review_files(spark, f"{scratch}/reviews", name_glob="part-*").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.source_file.split("/reviews/")[1].split("/")[0], []).append(r)
+    big_rows = sorted(by_file["2016-05"], key=lambda r: r.line_no)
+    assert [r.line_no for r in big_rows] == list(range(1, 3001))
+    assert [r.line for r in big_rows] == big
+    assert sorted((r.line_no, r.line) for r in by_file["2016-06"]) == list(enumerate(small, start=1))
+    assert len({r.line_id for r in lines}) == len(lines)
+    assert all(r.landed_at is not None for r in lines)
