@@ -62,3 +62,19 @@ def resent_overlap_report(lines: DataFrame) -> DataFrame:
         .groupBy("source_file", "original_file")
         .agg(F.count(F.lit(1)).alias("n_lines"), F.count("matched").alias("n_matching"))
     )
+
+
+def duplicate_reviews_report(reviews: DataFrame) -> DataFrame:
+    """Per product: review rows, distinct rows, and rows that repeat an earlier identical row.
+
+    Rows are first counted per identical row (partial-aggregated per task),
+    so a product made mostly of copies costs one row per distinct review.
+    """
+    copies = reviews.groupBy("product_id", "user_name", "comment_time", "comment_text").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return copies.groupBy("product_id").agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        F.count(F.lit(1)).cast("long").alias("n_distinct"),
+        F.sum(F.col("n") - 1).cast("long").alias("n_repeated"),
+    )

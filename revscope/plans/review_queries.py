@@ -18,7 +18,7 @@ from revscope.functions.payload import explode_packed as _explode_packed
 from revscope.functions.payload import pack_payload as _pack_payload
 from revscope.functions.payload import unpack_payload as _unpack_payload
 from revscope.functions.text import is_nonblank
-from revscope.operators import batch, filters, groups, lookup, order, sets, stats
+from revscope.operators import batch, filters, groups, lookup, order, quality, sets, stats
 from revscope.operators.joins import join_probe_keys as _join_probe_keys
 from revscope.operators.joins import join_user_index as _join_user_index
 from revscope.plans import params, sinks, store
@@ -514,3 +514,29 @@ def batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = _reviews(spark, data_dir)
     parsed = batch.parse_requests(read_requests(spark, data_dir)).checkpoint(eager=True)
     return batch.batch_search(reviews, parsed)
+
+
+REQUEST_HIT_COUNTS_SQL = (
+    "WITH hits AS (" + BATCH_SEARCH_REQUESTS_SQL + ") SELECT q.request_id, count(h.request_id) AS n_reviews, "
+    "count(DISTINCT h.product_id) AS n_products, count(DISTINCT h.user_name) AS n_users "
+    "FROM lookup_requests q LEFT JOIN hits h ON q.request_id = h.request_id GROUP BY q.request_id"
+)
+
+
+def request_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request of the request table: matching reviews, products and users (zeros included)."""
+    reviews = _reviews(spark, data_dir)
+    parsed = batch.parse_requests(read_requests(spark, data_dir)).checkpoint(eager=True)
+    return batch.request_hit_counts(batch.batch_matches(reviews, parsed), parsed)
+
+
+DUPLICATE_REVIEWS_REPORT_SQL = (
+    "SELECT product_id, sum(n)::BIGINT AS n_rows, count(*) AS n_distinct, sum(n - 1)::BIGINT AS n_repeated "
+    "FROM (SELECT product_id, user_name, comment_time, comment_text, count(*) AS n FROM reviews "
+    "GROUP BY ALL) GROUP BY product_id"
+)
+
+
+def duplicate_reviews_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, review rows, distinct rows and repeated copies."""
+    return quality.duplicate_reviews_report(_reviews(spark, data_dir))

@@ -46,6 +46,8 @@ CASES = [
     (review_queries.join_user_index, review_queries.JOIN_USER_INDEX_SQL),
     (review_queries.join_probe_keys, review_queries.JOIN_PROBE_KEYS_SQL),
     (review_queries.batch_search_requests, review_queries.BATCH_SEARCH_REQUESTS_SQL),
+    (review_queries.request_hit_counts, review_queries.REQUEST_HIT_COUNTS_SQL),
+    (review_queries.duplicate_reviews_report, review_queries.DUPLICATE_REVIEWS_REPORT_SQL),
     (line_queries.filter_well_formed, line_queries.FILTER_WELL_FORMED_SQL),
     (line_queries.split_review_lines, line_queries.SPLIT_REVIEW_LINES_SQL),
     (line_queries.parse_time, line_queries.PARSE_TIME_SQL),
