@@ -49,6 +49,9 @@ ROWS_PER_BUCKET = 50_000_000
 MAX_BUCKETS = 4096
 # Target rows per written file of a published store (a few hundred MB of reviews).
 ROWS_PER_FILE = 4_000_000
+# Parquet row-group size of store copies: small groups let a point lookup
+# read a few MB around its key instead of a 128 MB default group.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
@@ -99,9 +102,10 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int |
     prepare(df.sparkSession)
     if buckets > 1:
         bucketed = df.withColumn(BUCKET, key_bucket(F.col(keys[0]), buckets))
-        _clustered(bucketed, [BUCKET, *keys], partitions).write.mode(mode).partitionBy(BUCKET).parquet(path)
+        writer = _clustered(bucketed, [BUCKET, *keys], partitions).write.partitionBy(BUCKET)
     else:
-        _clustered(df, keys, partitions).write.mode(mode).parquet(path)
+        writer = _clustered(df, keys, partitions).write
+    writer.mode(mode).option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(path)
 
 
 def read_layout(spark: SparkSession, path: str, schema: T.StructType, buckets: int = 1,
