@@ -47,8 +47,10 @@ MANIFEST = "_manifest"
 BUCKET = "bucket"
 ROWS_PER_BUCKET = 50_000_000
 MAX_BUCKETS = 4096
-# Target rows per written file of a published store (a few hundred MB of reviews).
+# Target rows per written file of a published store (a few hundred MB of reviews),
+# and the fewest rows worth a file of its own when spreading a write over cores.
 ROWS_PER_FILE = 4_000_000
+MIN_ROWS_PER_FILE = 250_000
 # Parquet row-group size of store copies: small groups let a point lookup
 # read a few MB around its key instead of a 128 MB default group.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
@@ -62,6 +64,14 @@ def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets:
     return buckets
 
 
+def file_count(rows: int, parallelism: int) -> int:
+    """Files per copy: about ``ROWS_PER_FILE`` rows each, but spread over the
+    cluster's cores while files keep at least ``MIN_ROWS_PER_FILE`` rows."""
+    by_size = -(-rows // ROWS_PER_FILE)
+    spread = min(parallelism, -(-rows // MIN_ROWS_PER_FILE))
+    return max(1, by_size, spread)
+
+
 def key_bucket(col: Column, buckets: int) -> Column:
     """Hash bucket of a key; folds to a literal when the key is a literal."""
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
@@ -226,7 +236,7 @@ def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = Tru
     if buckets is None or partitions is None:
         rows = reviews.count()
         buckets = bucket_count(rows) if buckets is None else buckets
-        partitions = partitions or max(buckets, -(-rows // ROWS_PER_FILE))
+        partitions = partitions or max(buckets, file_count(rows, spark.sparkContext.defaultParallelism))
     by_product = f"{root}/by_product"
     write_clustered(reviews.select(*S.REVIEW_COLUMNS), by_product, PRODUCT_FIRST, partitions, buckets=buckets)
     written = read_layout(spark, by_product, S.REVIEWS, buckets)

@@ -75,3 +75,5 @@ def test_bucketed_store_prunes_to_the_probed_buckets(spark, mid_dir, scratch):
     assert re.search(r"PartitionFilters: \[isnotnull\(bucket#\d+\), \(bucket#\d+ = \d+\)\]", plan), plan
     assert Counter(map(tuple, hits.collect())) == Counter(map(tuple, lookup.lookup_products(reviews, ["10037554"]).collect()))
     assert store.bucket_count(10) == 1 and store.bucket_count(store.ROWS_PER_BUCKET * 3) == 4
+    assert store.file_count(70_000, 8) == 1 and store.file_count(1_400_000, 8) == 6
+    assert store.file_count(10 * store.ROWS_PER_FILE, 8) == 10
