@@ -54,14 +54,16 @@ def _to_files(df: DataFrame, sink: str, checkpoint: str, once: bool, mode: str =
 
 
 def start_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: str, quarantine: str | None = None,
-                 once: bool = True) -> list[StreamingQuery]:
+                 once: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Append typed reviews (with line ids) to ``sink`` as lines land.
 
     With ``quarantine`` set, rejected lines and their reason go to their
-    own file sink with its own checkpoint.
+    own file sink with its own checkpoint. ``once`` processes what has
+    landed and stops; otherwise the query keeps running.
+    ``max_files_per_trigger`` bounds each micro-batch.
     """
     prepare(spark)
-    lines = line_stream(spark, landing)
+    lines = line_stream(spark, landing, max_files_per_trigger)
     started = [_to_files(ingest_lines(lines), sink, checkpoint, once)]
     if quarantine:
         rejected = classify_lines(lines).where(F.col("reason").isNotNull())
@@ -70,17 +72,22 @@ def start_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: str,
 
 
 def start_product_watch(spark: SparkSession, landing: str, sink: str, checkpoint: str, products: Iterable[str],
-                        start=None, end=None, once: bool = True) -> StreamingQuery:
-    """Standing search: emit arriving reviews of watched products within a fixed range."""
+                        start=None, end=None, once: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Standing search: emit arriving reviews of watched products within a fixed range.
+
+    No watermark applies: a line that lands long after its review time is
+    still matched against the range.
+    """
     prepare(spark)
     watched = sorted({p for p in products if p is not None})
-    reviews = ingest_lines(line_stream(spark, landing)).drop("line_id")
+    reviews = ingest_lines(line_stream(spark, landing, max_files_per_trigger)).drop("line_id")
     cond = (F.col("product_id").isin(watched) if watched else F.lit(False)) & time_range_condition(start, end)
     return _to_files(reviews.where(cond), sink, checkpoint, once)
 
 
 def start_user_index(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                     once: bool = True) -> StreamingQuery:
+                     once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the user index current: each new non-blank (user, product) pair is emitted once.
 
     The set of pairs seen so far is the streaming state; with the RocksDB
@@ -88,7 +95,7 @@ def start_user_index(spark: SparkSession, landing: str, sink: str, checkpoint: s
     """
     prepare(spark)
     pairs = (
-        ingest_lines(line_stream(spark, landing))
+        ingest_lines(line_stream(spark, landing, max_files_per_trigger))
         .where(is_nonblank(F.col("user_name")))
         .select("user_name", "product_id")
         .dropDuplicates(["user_name", "product_id"])
@@ -149,9 +156,10 @@ class WideReviewStream:
             S.CELLS.fields + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
         )
 
-    def start(self, landing: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    def start(self, landing: str, checkpoint: str, once: bool = True,
+              max_files_per_trigger: int | None = None) -> StreamingQuery:
         prepare(self.spark)
-        writer = cell_stream(self.spark, landing).writeStream.foreachBatch(self.process_batch).option(
+        writer = cell_stream(self.spark, landing, max_files_per_trigger).writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", checkpoint
         )
         writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")

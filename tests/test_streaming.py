@@ -49,9 +49,12 @@ def test_user_index_emits_each_pair_once(spark, scratch):
 def test_product_watch(spark, scratch):
     landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
     _land_lines(spark, f"{landing}/a", [f"1\ta\t{T}\tin", f"2\ta\t{T}\tother product", f"1\ta\t2017-01-01 00:00:00\tlate"], 0)
-    query = streams.start_product_watch(spark, f"{landing}/*", sink, ckpt, ["1"], "2016-01-01", "2016-12-31 23:59:59")
-    _wait(query)
+    window = ("2016-01-01", "2016-12-31 23:59:59")
+    _wait(streams.start_product_watch(spark, f"{landing}/*", sink, ckpt, ["1"], *window))
     assert [r.comment_text for r in spark.read.parquet(sink).collect()] == ["in"]
+    _land_lines(spark, f"{landing}/b", ["1\tb\t2016-03-01 00:00:00\tlanded a year late"], 10)
+    _wait(streams.start_product_watch(spark, f"{landing}/*", sink, ckpt, ["1"], *window, max_files_per_trigger=1))
+    assert sorted(r.comment_text for r in spark.read.parquet(sink).collect()) == ["in", "landed a year late"]
 
 
 def _land_cells(spark, folder, cells):
