@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revscope.schema import REVIEW_COLUMNS
+from revscope.session import checkpoint_ready
 
 # monotonically_increasing_id keeps the partition index above this bit.
 _PARTITION_SHIFT = 33
@@ -22,6 +23,7 @@ def ordered_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """
     keys = keys or REVIEW_COLUMNS
     cols = df.columns
+    checkpoint_ready(df.sparkSession)
     # A per-row tiebreak lets the range partitioner split runs of identical rows.
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     ordered = tied.orderBy(*[F.col(k).asc_nulls_first() for k in keys], F.col("_tie")).drop("_tie")

@@ -22,7 +22,7 @@ from revscope.operators import batch, filters, groups, lookup, order, quality, s
 from revscope.operators.joins import join_probe_keys as _join_probe_keys
 from revscope.operators.joins import join_user_index as _join_user_index
 from revscope.plans import params, sinks, store
-from revscope.session import prepare, run_folder
+from revscope.session import checkpoint_ready, prepare, run_folder
 from revscope.sources.tables import read_requests, read_reviews
 
 # ---------------------------------------------------------------- SQL parts
@@ -57,7 +57,7 @@ TIME_TEXT_STRUCT_SQL = "{'comment_time': comment_time, 'comment_text': comment_t
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare(spark)
+    checkpoint_ready(prepare(spark))
     return read_reviews(spark, data_dir)
 
 

@@ -23,6 +23,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,3 +64,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder, unique to one run of a job."""
     return f"{shared_dir(spark)}/revscope/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint_ready(spark: SparkSession) -> SparkSession:
+    """Make ``DataFrame.checkpoint`` write under the shared folder.
+
+    The context's checkpoint folder follows ``spark.checkpoint.dir`` when the
+    context was created with it; a value set later on the session is applied
+    here.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+    return spark
