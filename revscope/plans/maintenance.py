@@ -141,19 +141,16 @@ class VersionedIndex:
         prepare(self.spark)
         new = pairs.select("user_name", "product_id").distinct()
         existing = self.read()
-        if new.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        keys = ["user_name", "product_id"]
+        small = new.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+        if small:
             # Probe the large index with the small batch instead of shuffling the index.
-            present = existing.join(F.broadcast(new), ["user_name", "product_id"], "left_semi")
-            delta = new.join(present, ["user_name", "product_id"], "left_anti")
+            present = existing.join(F.broadcast(new), keys, "left_semi")
+            delta = new.join(present, keys, "left_anti").repartitionByRange(1, *keys)
         else:
-            delta = new.join(existing, ["user_name", "product_id"], "left_anti")
+            delta = new.join(existing, keys, "left_anti").repartitionByRange(*keys)
         version = _batch_id()
-        (
-            delta.repartitionByRange("user_name", "product_id")
-            .sortWithinPartitions("user_name", "product_id")
-            .write.mode("overwrite")
-            .parquet(f"{self.data_path}/version={version}")
-        )
+        delta.sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{self.data_path}/version={version}")
         self.spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(self.log_path)
         return self.read()
 
