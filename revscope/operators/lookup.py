@@ -68,6 +68,7 @@ def search(source, products=None, users=None, start=None, end=None) -> DataFrame
     product-first layout when products are given and the user-first layout
     (or the user index) when only users are.
     """
+    products, users = probe_set(products), probe_set(users)
     df = _source(source, products, users)
     return df.where(review_condition(products, users, start, end))
 
