@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revscope import schema as S
+from revscope.functions.keys import BUCKET, key_bucket
 from revscope.functions.text import is_blank_value, is_nonblank
 from revscope.operators.joins import bounded_broadcast
 from revscope.session import prepare
@@ -44,7 +45,6 @@ from revscope.session import prepare
 PRODUCT_FIRST = ["product_id", "user_name", "comment_time"]
 USER_FIRST = ["user_name", "product_id", "comment_time"]
 MANIFEST = "_manifest"
-BUCKET = "bucket"
 ROWS_PER_BUCKET = 50_000_000
 MAX_BUCKETS = 4096
 # Target rows per written file of a published store (a few hundred MB of reviews),
@@ -72,11 +72,6 @@ def file_count(rows: int, parallelism: int) -> int:
     return max(1, by_size, spread)
 
 
-def key_bucket(col: Column, buckets: int) -> Column:
-    """Hash bucket of a key; folds to a literal when the key is a literal."""
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
 def bucket_condition(key: str, values: list | None, buckets: int) -> Column | None:
     """Partition predicate selecting the buckets of the given key values."""
     if buckets <= 1 or values is None:
@@ -193,6 +188,21 @@ class ReviewStore:
     def index(self, users: list | None = None) -> DataFrame:
         return read_layout(self.spark, self.user_index, S.USER_INDEX, self.buckets, "user_name", users)
 
+    def keyed_copy(self, key: str) -> tuple[DataFrame, int]:
+        """The copy led by ``key`` with its bucket column, for joins on that key.
+
+        Returns the copy and its bucket count; with more than one bucket the
+        copy carries ``bucket``, and a join that includes it lets dynamic
+        partition pruning skip buckets no probe names.
+        """
+        lead = {"product_id": self.by_product, "user_name": self.by_user}.get(key)
+        if lead is None:
+            return self.product_first(), 1
+        if self.buckets <= 1:
+            return read_layout(self.spark, lead, S.REVIEWS), 1
+        full = T.StructType(S.REVIEWS.fields + [T.StructField(BUCKET, T.IntegerType())])
+        return self.spark.read.schema(full).parquet(lead), self.buckets
+
     def reviews_for(self, products=None, users=None) -> DataFrame:
         """The copy to filter: product-first when products are given, else user-first.
 
