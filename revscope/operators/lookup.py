@@ -119,9 +119,15 @@ def lookup_users_in_range(source, users: Iterable[str], start, end) -> DataFrame
     return search(source, users=list(users), start=start, end=end)
 
 
-def products_of_user(index: DataFrame, user: str) -> DataFrame:
-    """The (user, product) entries of one user in a user index; no review is read."""
+def products_of_user(index, user: str) -> DataFrame:
+    """The (user, product) entries of one user in a user index; no review is read.
+
+    ``index`` is a user-index DataFrame or a review store, whose index is read
+    pruned to the user's bucket.
+    """
     users = _key(user)
+    if not isinstance(index, DataFrame):
+        index = index.index(users)
     if not users:
         return index.where(F.lit(False)).select("user_name", "product_id")
     return index.where(F.col("user_name") == F.lit(users[0])).select("user_name", "product_id")
