@@ -55,23 +55,19 @@ def split_review_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_lines(lines: DataFrame, keep_time_text: bool = False) -> DataFrame:
+def ingest_lines(lines: DataFrame) -> DataFrame:
     """Typed reviews from raw lines: line_id, the fields, and a UTC review time.
 
     Time text that is not a real yyyy-M-d HH:mm:ss instant becomes a null
     time; the review is still kept.
     """
-    split = split_review_lines(lines)
-    cols = [
+    return split_review_lines(lines).select(
         "line_id",
         "product_id",
         "user_name",
         parse_review_time(F.col("time_text")).alias("comment_time"),
         "comment_text",
-    ]
-    if keep_time_text:
-        cols.append("time_text")
-    return split.select(*cols)
+    )
 
 
 def accepted_reviews(lines: DataFrame) -> DataFrame:
