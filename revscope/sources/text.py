@@ -83,6 +83,10 @@ def read_review_files(spark: SparkSession, paths, recursive: bool = True, name_g
     size allows. Ids come from ``monotonically_increasing_id`` over the fixed
     file splits, so a recomputed partition gets the same ids. ``line_id`` is
     unique within one read; write the result once to keep the ids.
+
+    Spark's line reader drops a UTF-8 byte-order mark at the very start of a
+    file, so a product id on a file's first line never carries one here;
+    tables of raw lines keep the mark as delivered.
     """
     reader = spark.read
     if recursive:
