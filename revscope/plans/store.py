@@ -32,6 +32,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -263,9 +264,19 @@ def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = Tru
     return ReviewStore(spark, root, by_product, index, by_user, buckets)
 
 
+class StoreNotPublished(LookupError):
+    """The folder holds no complete manifest: the build did not finish."""
+
+
 def open_store(spark: SparkSession, root: str) -> ReviewStore:
     """Open a published store through its manifest."""
-    manifest = json.loads(spark.read.text(f"{root}/{MANIFEST}").first()[0])
+    try:
+        row = spark.read.text(f"{root}/{MANIFEST}").first()
+    except AnalysisException:
+        row = None
+    if row is None:
+        raise StoreNotPublished(f"no published store at {root}")
+    manifest = json.loads(row[0])
     return ReviewStore(spark, root, manifest["by_product"], manifest["user_index"], manifest.get("by_user"),
                        int(manifest.get("buckets", 1)))
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from revscope.operators import lookup
@@ -77,3 +78,11 @@ def test_bucketed_store_prunes_to_the_probed_buckets(spark, mid_dir, scratch):
     assert store.bucket_count(10) == 1 and store.bucket_count(store.ROWS_PER_BUCKET * 3) == 4
     assert store.file_count(70_000, 8) == 1 and store.file_count(1_400_000, 8) == 6
     assert store.file_count(10 * store.ROWS_PER_FILE, 8) == 10
+
+
+def test_an_unfinished_store_does_not_open(spark, mid_dir, scratch):
+    reviews = read_reviews(spark, mid_dir)
+    # A build that stopped after its first copy: data written, no manifest.
+    store.write_clustered(reviews, f"{scratch}/store/by_product", store.PRODUCT_FIRST)
+    with pytest.raises(store.StoreNotPublished):
+        store.open_store(spark, f"{scratch}/store")
