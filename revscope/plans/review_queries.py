@@ -513,7 +513,7 @@ def batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to every request of the request table, grouped by request id."""
     reviews = _reviews(spark, data_dir)
     parsed = batch.parse_requests(read_requests(spark, data_dir)).checkpoint(eager=True)
-    return batch.batch_search(reviews, parsed)
+    return batch.batch_search(reviews, parsed, work_dir=f"{run_folder(spark, 'batch-search')}/answers")
 
 
 REQUEST_HIT_COUNTS_SQL = (
