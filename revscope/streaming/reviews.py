@@ -107,10 +107,11 @@ class WideReviewStream:
     """Continuously turns arriving cells into review rows under each key's current user.
 
     State lives in tables under ``root``: arrived cells bucketed by row key,
-    the row keys each micro-batch touched, and the review rows recomputed for
-    those keys. A key's current rows are the ones written by the latest batch
-    that touched it, so a later ``user:u1`` version replaces earlier rows.
-    Every write is keyed by the batch id and overwrites on replay.
+    the review rows recomputed for the keys each micro-batch touched, and
+    those touched keys, written last as the batch's commit point. A key's
+    current rows are the ones written by the latest batch that touched it,
+    so a later ``user:u1`` version replaces earlier rows. Every write is
+    keyed by the batch id and overwrites on replay.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
@@ -139,8 +140,6 @@ class WideReviewStream:
             f"{self.cells_path}/batch={batch_id}"
         )
         touched = batch.select("row_key").distinct().withColumn("bucket", self._bucket(F.col("row_key")))
-        touched.write.mode("overwrite").parquet(f"{self.touched_path}/batch={batch_id}")
-        touched = self.spark.read.parquet(f"{self.touched_path}/batch={batch_id}")
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         if not buckets:
             return
@@ -149,6 +148,9 @@ class WideReviewStream:
         affected = cells.join(bounded_broadcast(touched.select("row_key")), "row_key", "left_semi")
         rows = wide.review_cells(affected.select(*S.CELL_COLUMNS))
         rows.write.mode("overwrite").parquet(f"{self.reviews_path}/batch={batch_id}")
+        # The touched keys are written last: readers switch a key to this
+        # batch's rows only once those rows exist.
+        touched.write.mode("overwrite").parquet(f"{self.touched_path}/batch={batch_id}")
 
     @staticmethod
     def _cells_schema() -> T.StructType:

@@ -78,3 +78,16 @@ def test_wide_stream_follows_later_user_versions(spark, scratch):
     _wait(job.start(f"{landing}/*", ckpt))
     second = Counter((r.row_key, r.user_name, r.comment_text) for r in job.current().collect())
     assert second == Counter({("k1", "new", "by new"): 1, ("k2", "x", "no user yet"): 1})
+
+
+def test_wide_stream_ignores_a_batch_that_did_not_finish(spark, scratch):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    job = streams.WideReviewStream(spark, f"{scratch}/state")
+    _land_cells(spark, f"{landing}/a", [("k1", "user", "u1", 1, "u"), ("k1", "comm", "u", 1, "kept")])
+    _wait(job.start(f"{landing}/*", ckpt))
+    # Rows of a later batch that stopped before writing its touched keys.
+    spark.createDataFrame(
+        [(bytearray(b"k1"), bytearray(b"u"), 9, bytearray(b"unfinished"))],
+        "row_key binary, user_value binary, version long, value binary",
+    ).write.parquet(f"{job.reviews_path}/batch=99")
+    assert [r.comment_text for r in job.current().collect()] == ["kept"]
