@@ -20,3 +20,10 @@ def test_finds_reports_by_name():
 def test_runs_a_report(spark, small_dir, capsys):
     assert main(["run", "lookup_product", small_dir, "--show", "2"]) == 0
     assert "product_id" in capsys.readouterr().out
+
+
+def test_package_exposes_the_main_entry_points():
+    import revscope
+
+    for name in revscope.__all__:
+        assert callable(getattr(revscope, name))
