@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from revscope.operators import lookup, order
+from revscope.operators import lookup, order, stats
 from revscope.plans import store
 
 
@@ -54,3 +54,22 @@ def test_every_row_of_a_product_with_many_users(spark, scratch):
     assert lookup.lookup_product(built, "20000009").count() == 11000
     assert lookup.lookup_pair(built, "20000009", "user10999").count() == 1
     assert built.index().where("product_id = '20000009'").count() == 11000
+
+
+def test_range_boundaries_hold_when_one_key_is_hot(spark, skewed):
+    rows = sorted((r.product_id.encode(), (r.user_name or "").encode()) for r in skewed.select(
+        "product_id", "user_name").collect())
+    n = 12
+    bounds = sorted(stats.approx_range_boundaries(skewed, n, sample_rows=5000).collect(), key=lambda r: r.boundary)
+    assert [b.boundary for b in bounds] == list(range(1, n))
+    total = len(rows)
+    previous = None
+    for b in bounds:
+        key = (b.product_id.encode(), (b.user_name or "").encode())
+        before = sum(1 for k in rows if k < key)
+        at_or_before = sum(1 for k in rows if k <= key)
+        # A sample of 5,000 keys keeps the rank error well inside 3% here.
+        assert before <= b.boundary * total / n + 0.03 * total
+        assert at_or_before >= b.boundary * total / n - 0.03 * total
+        assert previous is None or previous <= key
+        previous = key
