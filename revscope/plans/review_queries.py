@@ -245,6 +245,21 @@ def cluster_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.cluster_by_user(reviews, f"{run_folder(spark, 'by-user')}/reviews")
 
 
+REVIEWS_IN_PERIOD_SQL = f"SELECT {REVIEW_COLS_SQL} FROM reviews WHERE {RANGE_2016_SQL}"
+
+
+def reviews_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review of 2016, both ends included, read from a time-clustered copy.
+
+    The product- and user-led copies sort time last, so a scan by time alone
+    opens all of their files; the time-led copy lets the pushed time filter
+    skip every file and row group outside the period.
+    """
+    reviews = _reviews(spark, data_dir)
+    by_time = store.cluster_by_time(reviews, f"{run_folder(spark, 'by-time')}/reviews")
+    return filters.filter_time_range(by_time, *params.YEAR_2016)
+
+
 BUILD_REVIEW_STORE_SQL = (
     "SELECT DISTINCT user_name, product_id FROM reviews WHERE " + NONBLANK_SQL.format("user_name")
 )

@@ -45,6 +45,7 @@ from revscope.session import prepare
 
 PRODUCT_FIRST = ["product_id", "user_name", "comment_time"]
 USER_FIRST = ["user_name", "product_id", "comment_time"]
+TIME_FIRST = ["comment_time", "product_id", "user_name"]
 MANIFEST = "_manifest"
 ROWS_PER_BUCKET = 50_000_000
 MAX_BUCKETS = 4096
@@ -139,6 +140,19 @@ def cluster_by_user(reviews: DataFrame, path: str, partitions: int | None = None
     return read_layout(reviews.sparkSession, path, S.REVIEWS, buckets)
 
 
+def cluster_by_time(reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    """Write reviews clustered by time, product, user; return the written copy.
+
+    Each file and row group then covers a narrow span of review times, so a
+    period scan skips the rest through Parquet statistics. Range cuts carry
+    the per-row tiebreak, so a burst of reviews with one time still splits.
+    Null times sort first and sit in the leading files, where no time bound
+    matches them.
+    """
+    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, TIME_FIRST, partitions)
+    return read_layout(reviews.sparkSession, path, S.REVIEWS)
+
+
 def user_index_pairs(reviews: DataFrame) -> DataFrame:
     """Distinct (user, product) pairs of reviews whose user is not blank."""
     return (

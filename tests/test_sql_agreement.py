@@ -28,6 +28,7 @@ CASES = [
     (review_queries.filter_product_width, review_queries.FILTER_PRODUCT_WIDTH_SQL),
     (review_queries.filter_nonblank_key, review_queries.FILTER_NONBLANK_KEY_SQL),
     (review_queries.filter_time_range, review_queries.FILTER_TIME_RANGE_SQL),
+    (review_queries.reviews_in_period, review_queries.REVIEWS_IN_PERIOD_SQL),
     (review_queries.filter_text_contains, review_queries.FILTER_TEXT_CONTAINS_SQL),
     (review_queries.emit_results, review_queries.EMIT_RESULTS_SQL),
     (review_queries.lookup_pair, review_queries.LOOKUP_PAIR_SQL),

@@ -86,3 +86,43 @@ def test_an_unfinished_store_does_not_open(spark, mid_dir, scratch):
     store.write_clustered(reviews, f"{scratch}/store/by_product", store.PRODUCT_FIRST)
     with pytest.raises(store.StoreNotPublished):
         store.open_store(spark, f"{scratch}/store")
+
+
+def test_time_clustered_copy_answers_period_scans(spark, scratch):
+    from datetime import datetime
+
+    from revscope import schema as S
+    from revscope.operators import filters
+
+    # Made-up reviews: null times, a burst of identical rows at one second,
+    # both period bounds exactly, and times on either side of the period.
+    burst = [("p1", "hot", datetime(2016, 6, 1, 12, 0, 0), "same")] * 40
+    odd = [
+        ("p2", "a", None, "no time"),
+        ("p2", "a", None, "no time"),
+        ("p3", None, datetime(2016, 1, 1, 0, 0, 0), "first second"),
+        ("p3", "b", datetime(2016, 12, 31, 23, 59, 59), "last second"),
+        ("p4", "c", datetime(2015, 12, 31, 23, 59, 59), "before"),
+        ("p4", "c", datetime(2017, 1, 1, 0, 0, 0), "after"),
+    ]
+    spread = [(f"p{i % 7}", f"u{i % 5}", datetime(2014 + i % 5, 1 + i % 12, 1 + i % 28), f"t{i}") for i in range(200)]
+    reviews = spark.createDataFrame(burst + odd + spread, S.REVIEWS)
+    start, end = datetime(2016, 1, 1, 0, 0, 0), datetime(2016, 12, 31, 23, 59, 59)
+
+    written = store.cluster_by_time(reviews, f"{scratch}/by_time", partitions=6)
+    assert Counter(map(tuple, written.collect())) == Counter(map(tuple, reviews.collect()))
+
+    period = filters.filter_time_range(written, start, end)
+    expected = [r for r in burst + odd + spread if r[2] is not None and start <= r[2] <= end]
+    assert Counter(map(tuple, period.collect())) == Counter(expected)
+    assert "GreaterThanOrEqual(comment_time" in _plan(period)
+
+    spans = sorted(
+        (r.lo, r.hi)
+        for r in written.where(F.col("comment_time").isNotNull())
+        .groupBy(F.input_file_name().alias("f"))
+        .agg(F.min("comment_time").alias("lo"), F.max("comment_time").alias("hi"))
+        .collect()
+    )
+    assert len(spans) >= 3
+    assert all(prev[1] <= nxt[0] for prev, nxt in zip(spans, spans[1:]))
