@@ -55,10 +55,10 @@ def review_condition(products: Iterable[str] | None = None, users: Iterable[str]
     return cond
 
 
-def _source(source, products, users) -> DataFrame:
+def _source(source, products, users, timed: bool = False) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
-    return source.reviews_for(products=probe_set(products), users=probe_set(users))
+    return source.reviews_for(products=probe_set(products), users=probe_set(users), timed=timed)
 
 
 def search(source, products=None, users=None, start=None, end=None) -> DataFrame:
@@ -66,10 +66,11 @@ def search(source, products=None, users=None, start=None, end=None) -> DataFrame
 
     ``source`` is a reviews DataFrame or a review store; a store picks the
     product-first layout when products are given and the user-first layout
-    (or the user index) when only users are.
+    (or the user index) when only users are, and the time-first layout, when
+    the store has one, for a time range alone.
     """
     products, users = probe_set(products), probe_set(users)
-    df = _source(source, products, users)
+    df = _source(source, products, users, timed=start is not None or end is not None)
     return df.where(review_condition(products, users, start, end))
 
 

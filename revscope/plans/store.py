@@ -1,11 +1,13 @@
 """Review store layouts.
 
-A store is a folder holding the same reviews in up to two clustered copies
+A store is a folder holding the same reviews in up to three clustered copies
 plus a user-to-product index:
 
 - ``by_product``: range-partitioned and sorted by product, user, time;
   product, pair and product-list lookups read few files and row groups.
 - ``by_user``: the same rows led by user, for user lookups.
+- ``by_time`` (optional): the same rows led by time, for searches by a time
+  range alone.
 - ``user_index``: distinct (user, product) pairs of non-blank users,
   clustered by user.
 
@@ -190,6 +192,7 @@ class ReviewStore:
     user_index: str
     by_user: str | None = None
     buckets: int = 1
+    by_time: str | None = None
 
     def product_first(self, products: list | None = None) -> DataFrame:
         """The product-first copy, pruned to the buckets of ``products`` when given."""
@@ -200,6 +203,11 @@ class ReviewStore:
             raise ValueError("this store has no user-first copy")
         return read_layout(self.spark, self.by_user, S.REVIEWS, self.buckets, "user_name", users)
 
+    def time_first(self) -> DataFrame:
+        if self.by_time is None:
+            raise ValueError("this store has no time-first copy")
+        return read_layout(self.spark, self.by_time, S.REVIEWS)
+
     def index(self, users: list | None = None) -> DataFrame:
         return read_layout(self.spark, self.user_index, S.USER_INDEX, self.buckets, "user_name", users)
 
@@ -218,13 +226,18 @@ class ReviewStore:
         full = T.StructType(S.REVIEWS.fields + [T.StructField(BUCKET, T.IntegerType())])
         return self.spark.read.schema(full).parquet(lead), self.buckets
 
-    def reviews_for(self, products=None, users=None) -> DataFrame:
+    def reviews_for(self, products=None, users=None, timed: bool = False) -> DataFrame:
         """The copy to filter: product-first when products are given, else user-first.
 
+        A search by time alone (``timed`` without keys) reads the time-first
+        copy when the store has one.
+
         Without a user-first copy, user lookups fetch their pairs from the
         product-first copy through the user index; blank names, which the
         index leaves out, are read from the copy directly.
         """
+        if products is None and users is None and timed and self.by_time is not None:
+            return self.time_first()
         if products is not None or users is None:
             return self.product_first(products)
         if self.by_user is not None:
@@ -249,9 +262,13 @@ class ReviewStore:
 
 
 def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = True,
-                       partitions: int | None = None, buckets: int | None = None) -> ReviewStore:
+                       partitions: int | None = None, buckets: int | None = None,
+                       with_time_copy: bool = False) -> ReviewStore:
     """Write the product-first copy, then derive the user copy and index from it.
 
+    ``with_time_copy`` adds a copy clustered by time for searches by time
+    alone; it costs one more range-partitioned write and is not bucketed.
+
     All parts go under ``root`` (a new folder); the manifest is written last.
     ``buckets`` and ``partitions`` (files per copy) default to counts chosen
     from the number of rows.
@@ -269,13 +286,18 @@ def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = Tru
     if with_user_copy:
         by_user = f"{root}/by_user"
         write_clustered(written, by_user, USER_FIRST, partitions, buckets=buckets)
+    by_time = None
+    if with_time_copy:
+        by_time = f"{root}/by_time"
+        write_clustered(written, by_time, TIME_FIRST, partitions)
     index = f"{root}/user_index"
     write_user_index(user_index_pairs(written), index, partitions, buckets=buckets)
-    manifest = {"by_product": by_product, "by_user": by_user, "user_index": index, "buckets": buckets}
+    manifest = {"by_product": by_product, "by_user": by_user, "user_index": index, "buckets": buckets,
+                "by_time": by_time}
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode(
         "errorifexists"
     ).text(f"{root}/{MANIFEST}")
-    return ReviewStore(spark, root, by_product, index, by_user, buckets)
+    return ReviewStore(spark, root, by_product, index, by_user, buckets, by_time)
 
 
 class StoreNotPublished(LookupError):
@@ -292,7 +314,7 @@ def open_store(spark: SparkSession, root: str) -> ReviewStore:
         raise StoreNotPublished(f"no published store at {root}")
     manifest = json.loads(row[0])
     return ReviewStore(spark, root, manifest["by_product"], manifest["user_index"], manifest.get("by_user"),
-                       int(manifest.get("buckets", 1)))
+                       int(manifest.get("buckets", 1)), manifest.get("by_time"))
 
 
 def index_wide_rows(wide_reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:

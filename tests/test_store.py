@@ -126,3 +126,18 @@ def test_time_clustered_copy_answers_period_scans(spark, scratch):
     )
     assert len(spans) >= 3
     assert all(prev[1] <= nxt[0] for prev, nxt in zip(spans, spans[1:]))
+
+
+def test_store_with_time_copy_answers_time_only_searches(spark, mid_dir, scratch):
+    reviews = read_reviews(spark, mid_dir)
+    built = store.build_review_store(reviews, f"{scratch}/store", with_time_copy=True)
+    reopened = store.open_store(spark, built.root)
+    assert reopened.by_time == built.by_time
+    start, end = "2016-01-01", "2016-12-31 23:59:59"
+    found = lookup.search(reopened, start=start, end=end)
+    assert all("/by_time/" in f for f in found.inputFiles())
+    assert "GreaterThanOrEqual(comment_time" in _plan(found)
+    expected = lookup.search(reviews, start=start, end=end)
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, expected.collect()))
+    keyed = lookup.search(reopened, products=["10037554"], start=start, end=end)
+    assert all("/by_product/" in f for f in keyed.inputFiles())
