@@ -32,6 +32,14 @@ def test_copies_of_one_review_spread_over_files(spark, skewed, scratch):
     assert written.count() == skewed.count()
 
 
+def test_time_copy_spreads_a_single_time_over_files(spark, skewed, scratch):
+    # Every row here has one of two times, so only the tiebreak can cut them.
+    written = store.cluster_by_time(skewed, f"{scratch}/by_time", partitions=6)
+    per_file = [r[1] for r in written.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_file) == 6 and max(per_file) < 0.3 * sum(per_file)
+    assert written.count() == skewed.count()
+
+
 def test_ordered_scan_spreads_copies(spark, skewed):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
