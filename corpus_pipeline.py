@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revscope.llm.language import UNKNOWN, predict_languages, train_languages
 from revscope.llm.near_copies import near_copies
 from revscope.llm.packing import pack_documents
+from revscope.llm.passages import cut_passages, shared_passages
 from revscope.llm.quality import quality_rules
 from revscope.llm.words import stored
 
@@ -38,6 +39,12 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return _only(docs, near_copies(docs).where("kept"))
 
 
+def cut_shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages that stand in an earlier document; n_chars follows the text."""
+    cut = cut_passages(docs, shared_passages(docs))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Assign what is left to training sequences."""
     return pack_documents(docs)
@@ -47,6 +54,7 @@ STAGES = [
     ("language", keep_known_languages),
     ("quality", keep_good_texts),
     ("near copies", keep_one_of_copies),
+    ("shared passages", cut_shared_passages),
     ("packing", pack),
 ]
 

@@ -14,6 +14,7 @@ from revscope.llm.bpe import encode_documents
 from revscope.llm.language import predict_languages, train_languages
 from revscope.llm.near_copies import near_copies
 from revscope.llm.packing import pack_documents
+from revscope.llm.passages import shared_passages
 from revscope.llm.quality import quality_rules
 
 
@@ -38,6 +39,11 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies(_table(spark, folder, "documents"))
 
 
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one."""
+    return shared_passages(_table(spark, folder, "documents"))
+
+
 def tokenize_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of the token ids and of the bytes decoded from them.
 

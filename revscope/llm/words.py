@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from revscope.llm.quality import slices, split_words
 from revscope.session import run_folder
@@ -56,41 +58,44 @@ def per_text(texts: pa.Array) -> Iterator[np.ndarray]:
     yield from np.split(hashes, np.searchsorted(owner, np.arange(1, len(texts)))) if len(texts) else []
 
 
-def compare_pairs(docs: DataFrame, pairs: DataFrame, compare: Callable[[np.ndarray, np.ndarray, dict], dict | None], schema: str, text: str, key: str) -> DataFrame:
+def compare_pairs(docs: DataFrame, pairs: DataFrame, compare: Callable[[np.ndarray, np.ndarray, dict], dict | None], schema: str, text: str, key: str, context: int = 0) -> DataFrame:
     """Call compare(words_a, words_b, pair) for every pair; rows of what isn't None.
 
-    pairs has `a` and `b` (keys of docs), `a_from`, `a_to`, `b_from`, `b_to` (the
-    words needed of each) and `pair` (a unique id). The words of a document cross the
-    network once for the join and then only as far as its pairs need them; a
+    pairs has long columns `a` and `b` (keys of docs), `a_from`, `a_to`, `b_from`,
+    `b_to` (the words needed of each, to which `context` words are added on both
+    sides where the document has them) and `pair` (a unique id). Texts are hashed
+    once for the join, and of each only what its pairs need goes on from there; a
     document in very many pairs is split by adaptive execution.
     """
-    sides = pairs.select(F.explode(F.array(*(
-        F.struct(F.col(s).alias("doc"), F.lit(i).alias("side"), "pair", F.greatest(F.col(f"{s}_from"), F.lit(0)).alias("from"), F.col(f"{s}_to").alias("to"), "a", "b")
+    spans = ["a", "b", "a_from", "a_to", "b_from", "b_to"]
+    sides = pairs.select("pair", *spans, F.explode(F.array(*(
+        F.struct(F.col(s).alias("doc"), F.lit(i).alias("side"), F.greatest(F.col(f"{s}_from") - context, F.lit(0)).alias("start"), (F.col(f"{s}_to") + context).alias("stop"))
         for i, s in enumerate("ab")
-    ))).alias("x")).select("x.*")
+    ))).alias("x")).select("pair", *spans, "x.*")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 1):
                 words = [w.astype("<u4").tobytes() for w in per_text(batch.column(1))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(words, pa.binary())], names=["doc", "words"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], names=["doc", "words"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict | None = None
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                if held is None or held["pair"] != row["pair"]:
-                    held = row
-                    continue
-                found = compare(np.frombuffer(held["words"], "<u4"), np.frombuffer(row["words"], "<u4"), {"a": row["a"], "b": row["b"], "a_from": held["from"], "b_from": row["from"]})
-                held = None
-                if found is not None:
-                    out.append(found)
-            yield pa.RecordBatch.from_pylist(out, schema=kind)
-
-    spark = docs.sparkSession
-    kind = spark.createDataFrame([], schema).toArrow().schema
-    words = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).mapInArrow(hashed, "doc bigint, words binary")
-    joined = sides.join(words, "doc").select("pair", "side", "a", "b", "from", F.expr("substring(words, cast(4 * `from` + 1 as int), cast(4 * (`to` - `from`) as int))").alias("words"))
+            for at in range(0, batch.num_rows, 500):
+                out = []
+                for row in batch.slice(at, 500).to_pylist():
+                    if held is None:
+                        held = row
+                        continue
+                    found = compare(np.frombuffer(held["words"], "<u4"), np.frombuffer(row["words"], "<u4"), row)
+                    held = None
+                    if found is not None:
+                        out.append(found)
+                yield pa.RecordBatch.from_pylist(out, schema=kind)
+
+    kind = to_arrow_schema(StructType.fromDDL(schema))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    needed = F.expr("substring(words, cast(4 * start + 1 as int), cast(4 * (stop - start) as int))")
+    joined = sides.join(texts.mapInArrow(hashed, "doc bigint, words binary"), "doc").select("pair", "side", *spans, needed.alias("words"))
     return joined.repartition("pair").sortWithinPartitions("pair", "side").mapInArrow(compared, schema)
