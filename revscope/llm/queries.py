@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from revscope.llm.bpe import encode_documents
 from revscope.llm.language import predict_languages, train_languages
+from revscope.llm.licenses import scan_licenses
 from revscope.llm.near_copies import near_copies
 from revscope.llm.packing import pack_documents
 from revscope.llm.passages import shared_passages
 from revscope.llm.quality import quality_rules
+from revscope.llm.url_filter import filter_urls, page_aliases
+from revscope.llm.vectors import near_vectors
+
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +67,19 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     return quality_rules(_table(spark, folder, "documents"))
+
+
+def find_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with a cosine of 0.9 or more, linked and grouped."""
+    return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page, by rule or as an alias of other pages."""
+    pages = _table(spark, folder, "pages")
+    return filter_urls(pages, URL_RULES, page_aliases(pages))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(_table(spark, folder, "documents"))

@@ -64,7 +64,7 @@ def compare_pairs(docs: DataFrame, pairs: DataFrame, compare: Callable[[np.ndarr
     pairs has long columns `a` and `b` (keys of docs), `a_from`, `a_to`, `b_from`,
     `b_to` (the words needed of each, to which `context` words are added on both
     sides where the document has them) and `pair` (a unique id). Texts are hashed
-    once for the join, and of each only what its pairs need goes on from there; a
+    once for the join (the pairs have no size bound, so none are broadcast), and of each only what its pairs need goes on from there; a
     document in very many pairs is split by adaptive execution.
     """
     spans = ["a", "b", "a_from", "a_to", "b_from", "b_to"]
@@ -97,5 +97,5 @@ def compare_pairs(docs: DataFrame, pairs: DataFrame, compare: Callable[[np.ndarr
     kind = to_arrow_schema(StructType.fromDDL(schema))
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     needed = F.expr("substring(words, cast(4 * start + 1 as int), cast(4 * (stop - start) as int))")
-    joined = sides.join(texts.mapInArrow(hashed, "doc bigint, words binary"), "doc").select("pair", "side", *spans, needed.alias("words"))
+    joined = sides.hint("merge").join(texts.mapInArrow(hashed, "doc bigint, words binary"), "doc").select("pair", "side", *spans, needed.alias("words"))
     return joined.repartition("pair").sortWithinPartitions("pair", "side").mapInArrow(compared, schema)
