@@ -3,14 +3,14 @@
 Each line of a document is a set of words, as is each notice template. A line
 matches if it holds a given share of a template's words. Words are ordered from
 the rarest to the commonest over all documents; a line that reaches the share
-must hold one of the first few words of the template in this order, so nearly all
-lines are passed over after a look for rare words.
+must hold one of the first few words of the template in this order, so lines and
+templates are joined on these rare words alone.
 """
 
 from __future__ import annotations
 
 import math
-import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,43 +44,40 @@ def phrase_pattern(phrases: list[str]) -> str:
     return f"(?i)(?<![^{SIGN}])(?:{'|'.join(f'[{SIGN}]+'.join(p.split()) for p in phrases)})(?![^{SIGN}])"
 
 
-def _any_word(words: list[str]) -> str:
-    return f"(?i)(?<![^{SIGN}])(?:{'|'.join(map(re.escape, sorted(words)))})(?![^{SIGN}])"
-
-
 def _join_labels(labels: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
-def match_notices(docs: DataFrame, notices: list[tuple[str, str]], containment: float, text: str, key: str) -> DataFrame:
+def _array(words: list[str]) -> Column:
+    return F.array(*map(F.lit, sorted(words)))
+
+
+def match_notices(texts: DataFrame, notices: list[tuple[str, str]], containment: float) -> DataFrame:
     """Lines that hold at least `containment` of a notice's words: key, label, share.
 
-    All such lines are found. The counts of the notices' own words, a few dozen
-    rows, are all that comes to the driver.
+    texts has `key`, `text` and `held`, the notice words in the text. All such lines
+    are found. In how many texts each notice word stands, a few dozen rows, is all
+    that comes to the driver.
     """
     sets = [(label, set(notice.split())) for label, notice in notices]
-    vocabulary = sorted(set().union(*(words for _, words in sets)))
-    found = F.explode(F.regexp_extract_all(text, F.lit(_any_word(vocabulary)), F.lit(0)))
-    counts = {row[0]: row[1] for row in docs.select(found.alias("word")).groupBy(F.lower("word")).count().collect()}
-    ranks = {word: i for i, word in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
-    templates, prefixes = [], set()
+    counts = {row[0]: row[1] for row in texts.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
+    ranks = {word: i for i, word in enumerate(sorted(set().union(*(words for _, words in sets)), key=lambda w: (counts.get(w, 0), w)))}
+    prefixes = []
     for number, (label, words) in enumerate(sets):
-        ordered = sorted(words, key=ranks.get)
+        ordered = sorted(ranks[w] for w in words)
         needed = math.ceil(containment * len(ordered) - 1e-9)
-        for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
-            prefixes.add(word)
-            templates.append((number, label, needed, place, ranks[word], [ranks[w] for w in ordered]))
-    wanted = docs.sparkSession.createDataFrame(templates, "number int, label string, needed int, place int, rank int, ranks array<int>")
-    rare = _any_word(list(prefixes))
+        prefixes += [(number, label, needed, place, ordered[place], ordered) for place in range(len(ordered) - needed + 1)]
+    wanted = texts.sparkSession.createDataFrame(prefixes, "number int, label string, needed int, place int, rank int, ranks array<int>")
     rank_of = F.create_map(*(F.lit(x) for pair in ranks.items() for x in pair))
-    lines = docs.where(F.col(text).rlike(rare)).select(F.col(key), F.posexplode(F.split(text, "\n")).alias("line", "block")).where(F.col("block").rlike(rare))
-    sized = lines.select(key, "line", F.array_sort(F.array_distinct(F.transform(F.regexp_extract_all("block", F.lit(_any_word(vocabulary)), F.lit(0)), lambda w: rank_of[F.lower(w)]))).alias("held"))
-    probes = sized.select("*", F.posexplode("held").alias("at", "rank"))
-    # Length: the line has enough of the words. Position: enough words follow on both sides.
-    ahead = 1 + F.least(F.size("held") - F.col("at") - 1, F.size("ranks") - F.col("place") - 1)
-    near = probes.join(F.broadcast(wanted), "rank").where((F.size("held") >= F.col("needed")) & (ahead + F.least("at", "place") >= F.col("needed")))
+    lines = texts.where("text is not null").select("key", F.posexplode(F.split("text", "\n")).alias("line", "block"))
+    known = F.array_intersect(F.split(F.lower("block"), f"[{SIGN}]+"), _array(list(ranks)))
+    held = lines.select("key", "line", F.array_sort(F.transform(known, lambda w: rank_of[w])).alias("held"))
+    probes = held.select("*", F.posexplode("held").alias("at", "rank"))
+    # Length: the line has enough words. Position: before and after the common word enough are left on both sides.
+    reachable = F.least("at", "place") + F.least(F.size("held") - F.col("at"), F.size("ranks") - F.col("place"))
+    near = probes.join(F.broadcast(wanted), "rank").where((F.size("held") >= F.col("needed")) & (reachable >= F.col("needed")))
     shared = F.size(F.array_intersect("held", "ranks"))
-    return near.where(shared >= F.col("needed")).select(key, "label", (shared / F.size("ranks")).alias("share"))
+    return near.where(shared >= F.col("needed")).select("key", "label", (shared / F.size("ranks")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", *, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
@@ -92,20 +89,32 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", *, p
     matched notices), both distinct, sorted and joined by commas, and score (1 for a
     phrase, else the largest share of a notice that a line holds, else 0). ASCII
     letters match in any case. A null text counts as empty. Keys are unique; other
-    columns are left out.
+    columns are left out. Texts are read once; of those with all the words that a
+    notice needs, the text is kept for a look at its lines.
     """
-    rows = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    sets = [set(notice.split()) for _, notice in notices]
+    phrase_words = {p: set(p.split()) for p in phrases}
+    vocabulary = sorted(set().union(*sets, *phrase_words.values()))
+    holds = lambda words, needed: F.size(F.array_intersect("held", _array(list(words)))) >= needed
+    either = lambda conditions: reduce(Column.__or__, conditions, F.lit(False))
+
+    split = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("words", F.split(F.lower("text"), f"[{SIGN}]+"))
+    ends = F.when(F.col("words")[0] == "", 1).otherwise(0) + F.when((F.size("words") > 1) & (F.element_at("words", -1) == ""), 1).otherwise(0)
+    counted = split.select("key", "text", (F.size("words") - ends).cast("long").alias("n_words"), F.array_intersect("words", _array(vocabulary)).alias("held"))
+    likely = counted.withColumn("phrased", either(holds(words, len(words)) for words in phrase_words.values()))
+
     anywhere = phrase_pattern(list(phrases))
-    has = F.col("text").rlike(anywhere)
-    place = lambda lead: F.when(has, F.regexp_count(F.regexp_extract("text", f"(?s)^({lead}){anywhere}", 1), F.lit(WORD))).cast("long")
-    base = rows.select(
-        key, F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"), F.when(has, F.regexp_count("text", F.lit(anywhere))).otherwise(0).cast("long").alias("n_base"),
+    place = lambda lead: F.when(F.col("phrased") & F.col("text").rlike(anywhere), F.regexp_count(F.regexp_extract("text", f"(?s)^({lead}){anywhere}", 1), F.lit(WORD))).cast("long")
+    labels = F.array(*(F.when(F.col("text").rlike(phrase_pattern([p])), label) for p, label in phrases.items()))
+    noticed = either(holds(words, math.ceil(containment * len(words) - 1e-9)) for words in sets)
+    found = stored(likely.select(
+        "key", "n_words", "held", F.when(F.col("phrased"), F.regexp_count("text", F.lit(anywhere))).otherwise(0).cast("long").alias("n_base"),
         place(".*?").alias("first_word"), place(".*").alias("last_word"),
-        F.when(has, F.array_compact(F.array(*(F.when(F.col("text").rlike(phrase_pattern([p])), label) for p, label in phrases.items())))).otherwise(F.array().cast("array<string>")).alias("base"),
-    )
-    matched = match_notices(rows, notices, containment, "text", key).groupBy(F.col(key).alias("_key")).agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
-    return base.join(stored(matched, "notices"), F.col(key) == F.col("_key"), "left").select(
-        key, "n_words", "n_base", "first_word", "last_word", _join_labels(F.col("base")).alias("base_labels"),
+        F.when(F.col("phrased"), F.array_compact(labels)).otherwise(F.array().cast("array<string>")).alias("base"), F.when(noticed, F.col("text")).alias("text"),
+    ), "licenses")
+    matched = match_notices(found, notices, containment).groupBy(F.col("key").alias("_key")).agg(F.collect_set("label").alias("more"), F.max("share").alias("share"))
+    return found.join(matched, F.col("key") == F.col("_key"), "left").select(
+        F.col("key").alias(key), "n_words", "n_base", "first_word", "last_word", _join_labels(F.col("base")).alias("base_labels"),
         _join_labels(F.concat("base", F.coalesce("more", F.array().cast("array<string>")))).alias("labels"),
         F.when(F.size("base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),
     )
