@@ -17,6 +17,7 @@ from revscope.llm.near_copies import near_copies
 from revscope.llm.packing import pack_documents
 from revscope.llm.passages import shared_passages
 from revscope.llm.quality import quality_rules
+from revscope.llm.toxicity import score_toxicity, train_toxicity
 from revscope.llm.url_filter import filter_urls, page_aliases
 from revscope.llm.vectors import near_vectors
 
@@ -83,3 +84,10 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def score_toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside fold 0 of 5."""
+    docs = _table(spark, folder, "documents")
+    found = score_toxicity(docs, train_toxicity(docs, _table(spark, folder, "labels"), _fold(5) != 0))
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
