@@ -80,14 +80,14 @@ def lookup_pair(source, product: str, user: str) -> DataFrame:
 
 
 def lookup_pair_in_range(source, product: str, user: str, start, end) -> DataFrame:
-    """One pair's reviews within an inclusive time range."""
-    return search(source, products=_key(product), users=_key(user), start=start, end=end)
+    """One pair's reviews within an inclusive time range; a blank user name is matched as it is."""
+    return search(source, products=_key(product), users=[user], start=start, end=end)
 
 
 def lookup_user_first_in_range(source, user: str, product: str, start, end) -> DataFrame:
     """The pair-in-range lookup answered from the user-first layout."""
-    df = source if isinstance(source, DataFrame) else source.user_first(_key(user))
-    return df.where(review_condition(_key(product), _key(user), start, end))
+    df = source if isinstance(source, DataFrame) else source.user_first(probe_set([user]))
+    return df.where(review_condition(_key(product), [user], start, end))
 
 
 def lookup_product(source, product: str) -> DataFrame:
@@ -106,8 +106,8 @@ def lookup_products_in_range(source, products: Iterable[str], start, end) -> Dat
 
 
 def lookup_user_in_range(source, user: str, start, end) -> DataFrame:
-    """One user's reviews of every product within an inclusive time range."""
-    return search(source, users=_key(user), start=start, end=end)
+    """One user's reviews of every product within an inclusive time range; a blank name is matched as it is."""
+    return search(source, users=[user], start=start, end=end)
 
 
 def lookup_users(source, users: Iterable[str]) -> DataFrame:

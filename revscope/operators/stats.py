@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revscope.session import run_folder
+
 
 def hot_keys_report(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` products with most rows: rank, rows, distinct users and share of all rows.
@@ -34,27 +36,24 @@ def approx_users_per_product(reviews: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def approx_range_boundaries(reviews: DataFrame, n: int = 12, sample_rows: int = 200_000,
-                            seed: int = 17) -> DataFrame:
+def approx_range_boundaries(reviews: DataFrame, n: int = 12) -> DataFrame:
     """Split points cutting reviews into ``n`` equal ranges by (product, user).
 
-    Keys are sampled to about ``sample_rows`` rows (all rows when fewer),
-    the sample is ordered, and boundary ``i`` is the sample key at rank
-    ``ceil(i * s / n)``. The sample has a fixed size, so ranking it is the
-    only single-task step; a sample of 200,000 keeps each boundary's rank
-    error well inside 1% of the rows.
+    Boundary ``i`` is the key at rank ``ceil(i * rows / n)``. Rows are counted
+    per key and the counts sorted over all tasks; one sum per task then gives
+    each key its rank, so every row counts at any size.
     """
-    total = reviews.count()
-    keys = reviews.select("product_id", "user_name")
-    if total > sample_rows:
-        keys = keys.sample(fraction=min(1.0, 1.2 * sample_rows / total), seed=seed)
-        size = keys.count()
-    else:
-        size = total
-    spark = reviews.sparkSession
-    targets = spark.createDataFrame(
-        [(i, -(-i * size // n)) for i in range(1, n)] if size else [], "boundary int, r long"
+    key = [F.col("product_id").asc_nulls_first(), F.col("user_name").asc_nulls_first()]
+    counts = reviews.groupBy("product_id", "user_name").agg(F.count(F.lit(1)).alias("rows"))
+    path = run_folder(reviews.sparkSession, "key-counts")
+    counts.repartitionByRange(*key).withColumn("part", F.spark_partition_id()).write.parquet(path)
+    placed = reviews.sparkSession.read.parquet(path)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("part").agg(F.sum("rows").alias("in_part")).select(
+        "part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("before"), F.sum("in_part").over(Window.partitionBy()).alias("total")
     )
-    order = Window.orderBy(F.col("product_id").asc_nulls_first(), F.col("user_name").asc_nulls_first())
-    ranked = keys.select("product_id", "user_name", F.row_number().over(order).cast("long").alias("r"))
-    return ranked.join(F.broadcast(targets), "r").select("boundary", "product_id", "user_name")
+    upto = F.sum("rows").over(Window.partitionBy("part").orderBy(*key)) + F.col("before")
+    ranked = placed.join(parts, "part").withColumn("upto", upto)
+    target = lambda i: F.ceil(i * F.col("total") / n)
+    inside = F.filter(F.sequence(F.lit(1), F.lit(n - 1)), lambda i: (target(i) <= F.col("upto")) & (target(i) > F.col("upto") - F.col("rows")))
+    return ranked.select(F.explode(inside).alias("boundary"), "product_id", "user_name")

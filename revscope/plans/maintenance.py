@@ -12,6 +12,7 @@ already in the ledger are never loaded twice.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,12 @@ from pyspark.sql import types as T
 from revscope import schema as S
 from revscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from revscope.plans.store import user_index_pairs
-from revscope.session import prepare
-from revscope.sources.lines import accepted_reviews, classify_lines, ingest_lines
+from revscope.session import prepare, run_folder
+from revscope.sources.lines import accepted_reviews, classify_lines, ingest_lines, rejection_reason
 
 INITIAL_BATCH = "initial"
+#: Pairs that a file of the user index holds at most, on average.
+PAIRS_PER_FILE = 5_000_000
 
 BATCHED_REVIEWS = T.StructType(S.REVIEWS.fields + [T.StructField("batch", T.StringType())])
 LEDGER = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("batch", T.StringType())])
@@ -56,14 +59,14 @@ class ReviewLedgerStore:
         self.root = root.rstrip("/")
         self.reviews_path = f"{self.root}/reviews"
         self.ledger_path = f"{self.root}/ledger"
-        self.index = VersionedIndex(spark, f"{self.root}/user_index")
+        self.index = VersionedIndex(spark, f"{self.root}/user_index", published=self.committed_batches)
 
     # -- reading
-    def committed_batches(self) -> list[str]:
+    def committed_batches(self) -> DataFrame:
+        """The batches that readers see, of reviews and of the user index alike."""
         if not _exists(self.spark, self.ledger_path):
-            return []
-        rows = self.spark.read.schema(LEDGER).parquet(self.ledger_path).select("batch").distinct().collect()
-        return sorted(r[0] for r in rows)
+            return self.spark.createDataFrame([], "batch string")
+        return self.spark.read.schema(LEDGER).parquet(self.ledger_path).select("batch").distinct()
 
     def loaded_files(self) -> DataFrame:
         if not _exists(self.spark, self.ledger_path):
@@ -73,9 +76,8 @@ class ReviewLedgerStore:
 
     def reviews(self) -> DataFrame:
         """Reviews of committed batches; partition pruning skips the others."""
-        batches = self.committed_batches()
         data = self.spark.read.schema(BATCHED_REVIEWS).parquet(self.reviews_path)
-        return data.where(F.col("batch").isin(batches) if batches else F.lit(False)).select(*S.REVIEW_COLUMNS)
+        return data.join(self.committed_batches(), "batch", "left_semi").select(*S.REVIEW_COLUMNS)
 
     # -- writing
     def _commit(self, batch: str, files: DataFrame) -> None:
@@ -87,15 +89,16 @@ class ReviewLedgerStore:
         reviews.select(*S.REVIEW_COLUMNS).write.mode("overwrite").parquet(
             f"{self.reviews_path}/batch={INITIAL_BATCH}"
         )
+        self.index.stage(user_index_pairs(reviews), INITIAL_BATCH)
         self._commit(INITIAL_BATCH, self.spark.createDataFrame([(None,)], "source_file string"))
-        self.index.merge(user_index_pairs(reviews))
         return self
 
     def append_files(self, lines: DataFrame) -> DataFrame:
         """Load the accepted lines of every source file not loaded before.
 
-        Returns the store's reviews after the append; the user index is
-        refreshed with the new pairs.
+        Returns the store's reviews after the append. The new pairs of the user
+        index are written under the same batch before the ledger names it, so
+        reviews and index appear together or not at all.
         """
         prepare(self.spark)
         loaded = bounded_broadcast(self.loaded_files().distinct(), MAX_BROADCAST_ROWS)
@@ -103,10 +106,9 @@ class ReviewLedgerStore:
         batch = _batch_id()
         accepted = accepted_reviews(new_lines)
         accepted.write.mode("overwrite").parquet(f"{self.reviews_path}/batch={batch}")
-        new_files = new_lines.select("source_file").distinct()
-        self._commit(batch, new_files)
         written = self.spark.read.parquet(f"{self.reviews_path}/batch={batch}")
-        self.index.merge(user_index_pairs(written))
+        self.index.stage(user_index_pairs(written), batch)
+        self._commit(batch, new_lines.select("source_file").distinct())
         return self.reviews()
 
 
@@ -115,42 +117,43 @@ class VersionedIndex:
 
     Each merge writes only the pairs not yet present into ``version=<id>``,
     then appends the version to a log; the log append publishes it. Readers
-    see exactly the logged versions.
+    see exactly the logged versions, or those that ``published`` lists (one
+    column) where another ledger decides.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, published: Callable[[], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data_path = f"{self.root}/data"
         self.log_path = f"{self.root}/log"
+        self.published = published or self._logged
 
-    def versions(self) -> list[str]:
+    def _logged(self) -> DataFrame:
         if not _exists(self.spark, self.log_path):
-            return []
-        return sorted(r[0] for r in self.spark.read.parquet(self.log_path).select("version").collect())
+            return self.spark.createDataFrame([], "version string")
+        return self.spark.read.parquet(self.log_path).select("version")
 
     def read(self) -> DataFrame:
-        versions = self.versions()
-        if not versions:
+        if not _exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], S.USER_INDEX)
         data = self.spark.read.schema(VERSIONED_INDEX).parquet(self.data_path)
-        return data.where(F.col("version").isin(versions)).select("user_name", "product_id")
+        return data.join(self.published().toDF("version"), "version", "left_semi").select("user_name", "product_id")
+
+    def stage(self, pairs: DataFrame, version: str) -> None:
+        """Write the distinct pairs not yet present as a version that isn't published."""
+        keys = ["user_name", "product_id"]
+        path = run_folder(self.spark, "new-pairs")
+        pairs.select(*keys).distinct().write.parquet(path)
+        new = self.spark.read.schema(S.USER_INDEX).parquet(path)
+        files = 1 + new.count() // PAIRS_PER_FILE
+        delta = new.join(self.read(), keys, "left_anti").repartitionByRange(files, *keys)
+        delta.sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{self.data_path}/version={version}")
 
     def merge(self, pairs: DataFrame) -> DataFrame:
         """Upsert distinct (user, product) pairs; pairs already indexed add nothing."""
         prepare(self.spark)
-        new = pairs.select("user_name", "product_id").distinct()
-        existing = self.read()
-        keys = ["user_name", "product_id"]
-        small = new.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-        if small:
-            # Probe the large index with the small batch instead of shuffling the index.
-            present = existing.join(F.broadcast(new), keys, "left_semi")
-            delta = new.join(present, keys, "left_anti").repartitionByRange(1, *keys)
-        else:
-            delta = new.join(existing, keys, "left_anti").repartitionByRange(*keys)
         version = _batch_id()
-        delta.sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{self.data_path}/version={version}")
+        self.stage(pairs, version)
         self.spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(self.log_path)
         return self.read()
 
@@ -164,5 +167,5 @@ def quarantine_bad_lines(lines: DataFrame, quarantine_path: str, reviews_path: s
     prepare(spark)
     classified = classify_lines(lines)
     classified.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    ingest_lines(lines).write.mode("errorifexists").parquet(reviews_path)
+    ingest_lines(lines.where(rejection_reason().isNull())).write.mode("errorifexists").parquet(reviews_path)
     return spark.read.parquet(quarantine_path)

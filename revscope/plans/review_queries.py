@@ -331,7 +331,10 @@ def lookup_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.lookup_pair(reviews, product, user)
 
 
-LOOKUP_PAIR_IN_RANGE_SQL = LOOKUP_PAIR_SQL + f" AND {RANGE_2016_SQL}"
+LOOKUP_PAIR_IN_RANGE_SQL = (
+    f"SELECT {REVIEW_COLS_SQL} FROM reviews WHERE product_id = {TOP_PRODUCT_SQL} "
+    f"AND user_name = {TOP_USER_OF_TOP_PRODUCT_SQL} AND {RANGE_2016_SQL}"
+)
 LOOKUP_USER_FIRST_IN_RANGE_SQL = LOOKUP_PAIR_IN_RANGE_SQL
 
 
@@ -378,8 +381,7 @@ def lookup_products_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOOKUP_USER_IN_RANGE_SQL = (
-    f"SELECT {REVIEW_COLS_SQL} FROM reviews WHERE user_name = {TOP_USER_SQL} AND {RANGE_2016_SQL} AND "
-    + NONBLANK_SQL.format(TOP_USER_SQL)
+    f"SELECT {REVIEW_COLS_SQL} FROM reviews WHERE user_name = {TOP_USER_SQL} AND {RANGE_2016_SQL}"
 )
 
 

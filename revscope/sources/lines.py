@@ -75,15 +75,19 @@ def accepted_reviews(lines: DataFrame) -> DataFrame:
     return ingest_lines(lines).drop("line_id")
 
 
+def rejection_reason():
+    """Why ``line`` cannot become a valid review, or null."""
+    f = line_fields(F.col("line"))
+    return (
+        F.when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
+        .when(parse_review_time(field(f, 2)).isNull(), F.lit("bad_time"))
+    )
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each raw line with the reason it cannot become a valid review, or null.
 
     ``field_count`` when the line does not give four fields, ``bad_time``
     when its time text is not a valid instant.
     """
-    f = line_fields(F.col("line"))
-    reason = (
-        F.when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
-        .when(parse_review_time(field(f, 2)).isNull(), F.lit("bad_time"))
-    )
-    return lines.select("line_id", "source_file", "line_no", "line", reason.alias("reason"))
+    return lines.select("line_id", "source_file", "line_no", "line", rejection_reason().alias("reason"))

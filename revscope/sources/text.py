@@ -72,10 +72,13 @@ def scan_text_tree(spark: SparkSession, root: str, name_glob: str = "*.txt") ->
     )
 
 
-def read_review_files(spark: SparkSession, paths, recursive: bool = True, name_glob: str | None = None) -> DataFrame:
+def read_review_files(spark: SparkSession, paths, recursive: bool = True, name_glob: str | None = None,
+                      root: str | None = None) -> DataFrame:
     """Delivered review text files as raw lines: line_id, source_file, line_no, landed_at, line.
 
-    ``landed_at`` is the file's modification time. Line numbers are exact even
+    ``source_file`` is the file's full path, or its path below ``root`` (the
+    folder that holds ``reviews/``), by which files keep their names when the
+    folder moves. ``landed_at`` is the file's modification time. Line numbers are exact even
     when a large file is split over many tasks: each split knows its byte
     offset in the file, so a line's number is its index within the split
     plus the line counts of the file's earlier splits. Only one small row per
@@ -93,9 +96,13 @@ def read_review_files(spark: SparkSession, paths, recursive: bool = True, name_g
         reader = reader.option("recursiveFileLookup", "true")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
+    file_path = F.col("_metadata.file_path")
+    if root is not None:
+        below = root.split("://")[-1].removeprefix("file:").rstrip("/") + "/"
+        file_path = F.substring(file_path, F.instr(file_path, below) + len(below), F.length(file_path))
     raw = reader.text(paths).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("source_file"),
+        file_path.alias("source_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.monotonically_increasing_id().alias("line_id"),

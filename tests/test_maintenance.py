@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from revscope import schema as S
@@ -63,5 +64,22 @@ def test_quarantine_and_accepted_lines_partition_the_input(spark, scratch):
     reasons = {r.line_id: r.reason for r in quarantined.collect()}
     assert reasons == {1: "field_count", 2: "bad_time", 3: "field_count"}
     accepted = spark.read.parquet(f"{scratch}/r")
-    assert accepted.where(F.col("comment_time").isNotNull()).count() == 1
+    assert [r.comment_text for r in accepted.collect()] == ["ok"]
     assert set(reasons) | {0} == {r.line_id for r in lines.collect()}
+
+
+@pytest.mark.parametrize("stops_in", ["stage", "_commit"])
+def test_a_stopped_append_is_loaded_whole_by_the_next(spark, scratch, monkeypatch, stops_in):
+    base = spark.createDataFrame([("1", "a", datetime(2016, 1, 1), "old")], S.REVIEWS)
+    ledger = ReviewLedgerStore(spark, f"{scratch}/store").create(base)
+    lines = _lines(spark, [("reviews/2016-05/1.txt", f"2\tb\t{T}\tnew")])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(ledger.index if stops_in == "stage" else ledger, stops_in, stop)
+        ledger.append_files(lines)
+    assert [r.comment_text for r in ledger.reviews().collect()] == ["old"]
+    assert sorted(r.comment_text for r in ledger.append_files(lines).collect()) == ["new", "old"]
+    assert {tuple(r) for r in ledger.index.read().collect()} == {("a", "1"), ("b", "2")}

@@ -68,7 +68,7 @@ def test_range_boundaries_hold_when_one_key_is_hot(spark, skewed):
     rows = sorted((r.product_id.encode(), (r.user_name or "").encode()) for r in skewed.select(
         "product_id", "user_name").collect())
     n = 12
-    bounds = sorted(stats.approx_range_boundaries(skewed, n, sample_rows=5000).collect(), key=lambda r: r.boundary)
+    bounds = sorted(stats.approx_range_boundaries(skewed, n).collect(), key=lambda r: r.boundary)
     assert [b.boundary for b in bounds] == list(range(1, n))
     total = len(rows)
     previous = None
