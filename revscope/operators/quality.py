@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revscope.functions.text import parse_review_time
+from revscope.operators.joins import bounded_broadcast
 from revscope.sources.lines import FIELD_COUNT, field, line_fields
 
 RESENT_MARK = "reviews/resent/"
@@ -43,6 +44,7 @@ def resent_overlap_report(lines: DataFrame) -> DataFrame:
     """Per re-delivered file: its lines and how many equal a line of the original file.
 
     The original of ``reviews/resent/<month>/<file>`` is ``reviews/<month>/<file>``.
+    Only lines of files that were delivered again are compared.
     """
     resent = lines.where(F.col("source_file").startswith(RESENT_MARK)).select(
         "line_id",
@@ -50,9 +52,11 @@ def resent_overlap_report(lines: DataFrame) -> DataFrame:
         F.concat(F.lit("reviews/"), F.expr(f"substr(source_file, {len(RESENT_MARK) + 1})")).alias("original_file"),
         "line",
     )
+    again = bounded_broadcast(resent.select("original_file").distinct())
     originals = (
         lines.where(~F.col("source_file").startswith(RESENT_MARK))
         .select(F.col("source_file").alias("original_file"), "line")
+        .join(again, "original_file", "left_semi")
         .distinct()
         .withColumn("matched", F.lit(1))
     )
@@ -78,3 +82,21 @@ def duplicate_reviews_report(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_distinct"),
         F.sum(F.col("n") - 1).cast("long").alias("n_repeated"),
     )
+
+
+def copied_texts_report(reviews: DataFrame) -> DataFrame:
+    """Texts posted under two or more user names, with their spread over users, products and time.
+
+    Rows are first counted per text, user and product, so a text that very many
+    rows share is grouped in parts. Null names count as rows but not as users.
+    """
+    posts = reviews.where(F.col("comment_text").isNotNull()).groupBy("comment_text", "user_name", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("comment_time").alias("first_time"), F.max("comment_time").alias("last_time")
+    )
+    return posts.groupBy("comment_text").agg(
+        F.sum("n").alias("n_reviews"),
+        F.countDistinct("user_name").alias("n_users"),
+        F.countDistinct("product_id").alias("n_products"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    ).where("n_users >= 2")

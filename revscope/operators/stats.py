@@ -29,11 +29,15 @@ def hot_keys_report(reviews: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_users_per_product(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null users per product (HyperLogLog++)."""
-    return reviews.groupBy("product_id").agg(
-        F.approx_count_distinct("user_name", rsd=rsd).cast("long").alias("n_users")
-    )
+def approx_users_per_product(reviews: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct non-null users per product, from sketches of up to 2^precision registers.
+
+    A sketch of few users takes a few bytes, so products with few reviews cost
+    little memory and shuffle. Names get a leading sign because sketches skip
+    empty strings.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("_"), F.col("user_name")), precision)
+    return reviews.groupBy("product_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("n_users"))
 
 
 def approx_range_boundaries(reviews: DataFrame, n: int = 12) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revscope.operators import groups, lookup
-from revscope.operators.joins import join_user_index
 from revscope.plans import params, sinks, store
 from revscope.plans.line_queries import ACCEPTED_SQL
-from revscope.session import prepare, run_folder
+from revscope.session import prepare, run_folder, written_once
 from revscope.sources.lines import accepted_reviews, split_review_lines
 from revscope.sources.tables import read_lines
 
@@ -39,8 +38,9 @@ REVIEW_COLS_SQL = "product_id, user_name, comment_time, comment_text"
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed reviews of all well-formed lines, parsed once."""
     prepare(spark)
-    return accepted_reviews(read_lines(spark, data_dir))
+    return written_once(accepted_reviews(read_lines(spark, data_dir)), "accepted")
 
 
 PAIR_RANGE_SEARCH_JOB_SQL = (
@@ -56,8 +56,7 @@ def pair_range_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     product, user = params.top_pair(by_product)
     hits = lookup.search(by_product, products=[product], users=[user], start=params.YEAR_2016[0],
                          end=params.YEAR_2016[1])
-    sinks.emit_results(hits, f"{root}/out")
-    return hits
+    return sinks.emit_reviews(hits, f"{root}/out")
 
 
 USER_FIRST_PAIR_RANGE_JOB_SQL = PAIR_RANGE_SEARCH_JOB_SQL
@@ -70,8 +69,7 @@ def user_first_pair_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     product, user = params.top_pair(by_user)
     hits = lookup.search(by_user, products=[product], users=[user], start=params.YEAR_2016[0],
                          end=params.YEAR_2016[1])
-    sinks.emit_results(hits, f"{root}/out")
-    return hits
+    return sinks.emit_reviews(hits, f"{root}/out")
 
 
 DUAL_INDEX_SEARCH_JOB_SQL = (
@@ -86,8 +84,7 @@ def dual_index_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     built = store.build_review_store(_accepted(spark, data_dir), f"{root}/store")
     products = params.product_probe_list(built.product_first())
     hits = lookup.search(built, products=products, start=params.YEAR_2016[0], end=params.YEAR_2016[1])
-    sinks.emit_results(hits, f"{root}/out")
-    return hits
+    return sinks.emit_reviews(hits, f"{root}/out")
 
 
 USER_RANGE_SEARCH_JOB_SQL = (
@@ -98,19 +95,13 @@ USER_RANGE_SEARCH_JOB_SQL = (
 
 
 def user_range_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the product-first copy and user index, then fetch one user's 2016 reviews.
-
-    The user's reviews are found through the index: its (user, product)
-    postings select the pairs to read from the product-first copy.
-    """
+    """Publish a store with its user index, then fetch one user's 2016 reviews from the user-first copy."""
     root = run_folder(spark, "user-range-job")
-    built = store.build_review_store(_accepted(spark, data_dir), f"{root}/store", with_user_copy=False)
-    first = built.product_first()
-    user = params.top_value(first, "user_name", F.col("user_name") != F.lit(""))
+    built = store.build_review_store(_accepted(spark, data_dir), f"{root}/store")
+    user = params.top_value(built.user_first(), "user_name", F.col("user_name") != F.lit(""))
     hits = lookup.search(built, users=[user] if user is not None else [], start=params.YEAR_2016[0],
                          end=params.YEAR_2016[1])
-    sinks.emit_results(hits, f"{root}/out")
-    return hits
+    return sinks.emit_reviews(hits, f"{root}/out")
 
 
 UNINDEXED_PAIR_JOB_SQL = (
@@ -127,8 +118,7 @@ def unindexed_pair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = _accepted(spark, data_dir)
     product, user = params.top_pair(reviews)
     group = lookup.lookup_unindexed(reviews, product, user)
-    sinks.emit_rows(group, f"{root}/out")
-    return group
+    return sinks.emit_rows(group, f"{root}/out")
 
 
 PACKED_STORE_LOOKUP_JOB_SQL = (
@@ -142,16 +132,15 @@ def packed_store_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one packed string per pair plus a product directory, then fetch a product."""
     prepare(spark)
     root = run_folder(spark, "packed-job")
-    fields = split_review_lines(read_lines(spark, data_dir))
+    fields = written_once(split_review_lines(read_lines(spark, data_dir)), "fields")
     packed_path = f"{root}/packed"
-    store.write_clustered(groups.pack_text_by_pair(fields, ";", ","), packed_path, ["product_id", "user_name"])
+    store.write_clustered(written_once(groups.pack_text_by_pair(fields, ";", ","), "packed-pairs"), packed_path, ["product_id", "user_name"])
     packed = spark.read.parquet(packed_path)
     groups.key_directory(packed, "product_id").write.parquet(f"{root}/directory")
     product = params.top_value(fields, "product_id")
     hits = packed.where(F.col("product_id") == F.lit(product)) if product is not None else packed.where(F.lit(False))
     hits = hits.select("product_id", "user_name", "payloads")
-    sinks.emit_rows(hits, f"{root}/out")
-    return hits
+    return sinks.emit_rows(hits, f"{root}/out")
 
 
 USER_PRODUCTS_JOB_SQL = (
@@ -169,8 +158,7 @@ def user_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write_user_index(store.user_index_pairs(reviews), index_path)
     user = params.top_value(reviews, "user_name", F.col("user_name") != F.lit(""))
     hits = lookup.products_of_user(spark.read.parquet(index_path), user)
-    sinks.emit_rows(hits, f"{root}/out")
-    return hits
+    return sinks.emit_rows(hits, f"{root}/out")
 
 
 DUAL_PACKED_SEARCH_JOB_SQL = (
@@ -182,16 +170,14 @@ DUAL_PACKED_SEARCH_JOB_SQL = (
 
 
 def dual_packed_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store packed per-pair reviews and a user index, then fetch a user list's packed rows."""
+    """Store packed per-pair reviews user-first beside a user index, then fetch a user list's packed rows."""
     prepare(spark)
     root = run_folder(spark, "dual-packed-job")
-    fields = split_review_lines(read_lines(spark, data_dir))
+    fields = written_once(split_review_lines(read_lines(spark, data_dir)), "fields")
     packed_path = f"{root}/packed"
-    store.write_clustered(groups.pack_text_by_pair(fields, ";", "-"), packed_path, ["product_id", "user_name"])
-    index_path = f"{root}/user_index"
-    store.write_user_index(store.user_index_pairs(fields), index_path)
+    packed = written_once(groups.pack_text_by_pair(fields, ";", "-"), "packed-pairs")
+    store.write_clustered(packed, packed_path, ["user_name", "product_id"])
+    store.write_user_index(store.user_index_pairs(packed), f"{root}/user_index")
     users = params.top_values(fields, "user_name", 2, F.col("user_name") != F.lit("")) + [params.ABSENT_USER]
-    postings = spark.read.parquet(index_path).where(F.col("user_name").isin(users))
-    hits = join_user_index(spark.read.parquet(packed_path), postings).select("user_name", "product_id", "payloads")
-    sinks.emit_rows(hits, f"{root}/out")
-    return hits
+    hits = spark.read.parquet(packed_path).where(F.col("user_name").isin(users)).select("user_name", "product_id", "payloads")
+    return sinks.emit_rows(hits, f"{root}/out")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revscope import schema as S
-from revscope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
+from revscope.operators.joins import bounded_broadcast
 from revscope.plans.store import user_index_pairs
-from revscope.session import prepare, run_folder
+from revscope.session import prepare, written_once
 from revscope.sources.lines import accepted_reviews, classify_lines, ingest_lines, rejection_reason
 
 INITIAL_BATCH = "initial"
@@ -101,14 +101,16 @@ class ReviewLedgerStore:
         reviews and index appear together or not at all.
         """
         prepare(self.spark)
-        loaded = bounded_broadcast(self.loaded_files().distinct(), MAX_BROADCAST_ROWS)
-        new_lines = lines.join(loaded, "source_file", "left_anti")
+        files = lines.select("source_file").distinct().join(self.loaded_files().distinct(), "source_file", "left_anti")
+        files = written_once(files, "new-files")
+        wanted = bounded_broadcast(files.select(F.col("source_file").alias("new_file")))
+        new_lines = lines.join(wanted, F.col("source_file").eqNullSafe(F.col("new_file")), "left_semi")
         batch = _batch_id()
         accepted = accepted_reviews(new_lines)
         accepted.write.mode("overwrite").parquet(f"{self.reviews_path}/batch={batch}")
         written = self.spark.read.parquet(f"{self.reviews_path}/batch={batch}")
         self.index.stage(user_index_pairs(written), batch)
-        self._commit(batch, new_lines.select("source_file").distinct())
+        self._commit(batch, files)
         return self.reviews()
 
 
@@ -142,9 +144,7 @@ class VersionedIndex:
     def stage(self, pairs: DataFrame, version: str) -> None:
         """Write the distinct pairs not yet present as a version that isn't published."""
         keys = ["user_name", "product_id"]
-        path = run_folder(self.spark, "new-pairs")
-        pairs.select(*keys).distinct().write.parquet(path)
-        new = self.spark.read.schema(S.USER_INDEX).parquet(path)
+        new = written_once(pairs.select(*keys).distinct(), "new-pairs")
         files = 1 + new.count() // PAIRS_PER_FILE
         delta = new.join(self.read(), keys, "left_anti").repartitionByRange(files, *keys)
         delta.sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{self.data_path}/version={version}")

@@ -557,3 +557,41 @@ DUPLICATE_REVIEWS_REPORT_SQL = (
 def duplicate_reviews_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, review rows, distinct rows and repeated copies."""
     return quality.duplicate_reviews_report(_reviews(spark, data_dir))
+
+
+COPIED_TEXTS_REPORT_SQL = (
+    "SELECT comment_text, count(*) AS n_reviews, count(DISTINCT user_name) AS n_users, "
+    "count(DISTINCT product_id) AS n_products, min(comment_time) AS first_time, max(comment_time) AS last_time "
+    "FROM reviews WHERE comment_text IS NOT NULL GROUP BY comment_text HAVING count(DISTINCT user_name) >= 2"
+)
+
+
+def copied_texts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review texts posted under several user names, to find copied reviews."""
+    return quality.copied_texts_report(_reviews(spark, data_dir))
+
+
+PAGE_PRODUCT_REVIEWS_SQL = (
+    "WITH placed AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY user_name NULLS FIRST, "
+    "comment_time NULLS FIRST, comment_text NULLS FIRST) AS n FROM reviews) "
+    "SELECT product_id, (n - 1) // 100 + 1 AS page, list({'user_name': user_name, 'comment_time': comment_time, "
+    "'comment_text': comment_text} ORDER BY n) AS reviews FROM placed GROUP BY ALL"
+)
+
+
+def page_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's reviews in numbered pages of 100."""
+    return groups.page_by_product(_reviews(spark, data_dir))
+
+
+PACKED_REVIEWS_IN_RANGE_SQL = (
+    "WITH pieces AS (" + EXPLODE_PACKED_SQL + "), timed AS (SELECT product_id, user_name, timezone('UTC', try_strptime("
+    r"regexp_replace(split_part(payload, ',', 1), '[\t\n\x0B\f\r]', ' '), '%Y-%m-%d %H:%M:%S')) AS comment_time, "
+    f"substr(payload, strpos(payload, ',') + 1) AS comment_text FROM pieces) SELECT {REVIEW_COLS_SQL} FROM timed WHERE {RANGE_2016_SQL}"
+)
+
+
+def packed_reviews_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of 2016 found inside the packed strings of all pairs."""
+    packed = groups.concat_by_pair(_reviews(spark, data_dir))
+    return filters.filter_time_range(_unpack_payload(_explode_packed(packed)), *params.YEAR_2016)

@@ -43,14 +43,13 @@ from revscope import schema as S
 from revscope.functions.keys import BUCKET, key_bucket
 from revscope.functions.text import is_blank_value, is_nonblank
 from revscope.operators.joins import bounded_broadcast
-from revscope.session import prepare
+from revscope.session import prepare, written_once
 
 PRODUCT_FIRST = ["product_id", "user_name", "comment_time"]
 USER_FIRST = ["user_name", "product_id", "comment_time"]
 TIME_FIRST = ["comment_time", "product_id", "user_name"]
 MANIFEST = "_manifest"
 ROWS_PER_BUCKET = 50_000_000
-MAX_BUCKETS = 4096
 # Target rows per written file of a published store (a few hundred MB of reviews),
 # and the fewest rows worth a file of its own when spreading a write over cores.
 ROWS_PER_FILE = 4_000_000
@@ -60,10 +59,10 @@ MIN_ROWS_PER_FILE = 250_000
 ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
-def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> int:
+def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Buckets for a copy of ``rows`` rows: a power of two, 1 for small copies."""
     buckets = 1
-    while buckets * rows_per_bucket < rows and buckets < max_buckets:
+    while buckets * rows_per_bucket < rows:
         buckets *= 2
     return buckets
 
@@ -88,7 +87,7 @@ def bucket_condition(key: str, values: list | None, buckets: int) -> Column | No
 TIE = "_tie"
 
 
-def _clustered(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+def _clustered(df: DataFrame, keys: list[str], partitions: int) -> DataFrame:
     """Range-partition by ``keys`` plus a per-row tiebreak, then sort within partitions.
 
     The tiebreak lets the range partitioner cut even a run of identical keys
@@ -97,8 +96,7 @@ def _clustered(df: DataFrame, keys: list[str], partitions: int | None) -> DataFr
     ordered = [F.col(k).asc_nulls_first() for k in keys]
     tied = df.withColumn(TIE, F.monotonically_increasing_id())
     by = [*ordered, F.col(TIE)]
-    parted = tied.repartitionByRange(partitions, *by) if partitions else tied.repartitionByRange(*by)
-    return parted.sortWithinPartitions(*ordered).drop(TIE)
+    return tied.repartitionByRange(partitions, *by).sortWithinPartitions(*ordered).drop(TIE)
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int | None = None,
@@ -106,9 +104,11 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int |
     """Write ``df`` range-partitioned and sorted by ``keys`` as Parquet.
 
     With ``buckets`` > 1 the rows are also split into ``bucket=<n>`` folders
-    by a hash of the first key.
+    by a hash of the first key. The number of files follows the number of rows
+    unless ``partitions`` states it; hand in written tables, which are cheap to count.
     """
     prepare(df.sparkSession)
+    partitions = partitions or max(buckets, file_count(df.count(), df.sparkSession.sparkContext.defaultParallelism))
     if buckets > 1:
         bucketed = df.withColumn(BUCKET, key_bucket(F.col(keys[0]), buckets))
         writer = _clustered(bucketed, [BUCKET, *keys], partitions).write.partitionBy(BUCKET)
@@ -170,18 +170,6 @@ def write_user_index(pairs: DataFrame, path: str, partitions: int | None = None,
                     buckets)
 
 
-def rebalance(df: DataFrame, n: int, keys: list[str] | None = None) -> DataFrame:
-    """Spread rows over ``n`` partitions, round-robin or by key hash."""
-    return df.repartition(n, *keys) if keys else df.repartition(n)
-
-
-def warm_cache(df: DataFrame) -> DataFrame:
-    """Cache a DataFrame and materialise it; call ``unpersist()`` when done."""
-    df.persist()
-    df.count()
-    return df
-
-
 @dataclass(frozen=True)
 class ReviewStore:
     """Paths of a published store; lookups choose the copy that fits their keys."""
@@ -319,6 +307,6 @@ def open_store(spark: SparkSession, root: str) -> ReviewStore:
 
 def index_wide_rows(wide_reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Write wide-table reviews clustered by row key; return the written layout."""
-    write_clustered(wide_reviews.select("row_key", "user_name", "version", "comment_text"), path,
-                    ["row_key", "version"], partitions)
+    rows = written_once(wide_reviews.select("row_key", "user_name", "version", "comment_text"), "wide-reviews")
+    write_clustered(rows, path, ["row_key", "version"], partitions)
     return wide_reviews.sparkSession.read.parquet(path)

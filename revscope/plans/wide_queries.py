@@ -130,8 +130,7 @@ def wide_table_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prefixes = keys.select(F.substring("row_key", 1, 8).alias("prefix"))
     key = params.top_value(prefixes, "prefix", F.length("prefix") == 8)
     hits = wide.lookup_wide_row(layout, key, prefix=key is not None and len(key) == 8)
-    sinks.emit_rows(hits, f"{root}/out")
-    return hits
+    return sinks.emit_rows(hits, f"{root}/out")
 
 
 def wide_table_key_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

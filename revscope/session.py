@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a revscope job relies on; applied to a session at job start.
 JOB_CONF = {
@@ -66,6 +66,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/revscope/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """Write a result to the shared folder and read it back, so later steps don't compute it again."""
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_ready(spark: SparkSession) -> SparkSession:
     """Make ``DataFrame.checkpoint`` write under the shared folder.
 

@@ -62,13 +62,24 @@ def scan_text_glob(spark: SparkSession, glob: str) -> DataFrame:
     )
 
 
-def scan_text_tree(spark: SparkSession, root: str, name_glob: str = "*.txt") -> DataFrame:
-    """Read every matching text file under a folder tree, at any depth."""
+def _path_below(root: str):
+    """The path of a row's file relative to ``root``."""
+    path = F.col("_metadata.file_path")
+    below = root.split("://")[-1].removeprefix("file:").rstrip("/") + "/"
+    return F.substring(path, F.instr(path, below) + len(below), F.length(path))
+
+
+def scan_text_tree(spark: SparkSession, root: str, name_glob: str = "*.txt", relative: bool = False) -> DataFrame:
+    """Read every matching text file under a folder tree, at any depth.
+
+    ``source_file`` is the file's full path, or its path below ``root``.
+    """
+    path = _path_below(root) if relative else F.col("_metadata.file_path")
     return (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", name_glob)
         .text(root)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+        .select(path.alias("source_file"), F.col("value").alias("line"))
     )
 
 
@@ -96,10 +107,7 @@ def read_review_files(spark: SparkSession, paths, recursive: bool = True, name_g
         reader = reader.option("recursiveFileLookup", "true")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
-    file_path = F.col("_metadata.file_path")
-    if root is not None:
-        below = root.split("://")[-1].removeprefix("file:").rstrip("/") + "/"
-        file_path = F.substring(file_path, F.instr(file_path, below) + len(below), F.length(file_path))
+    file_path = F.col("_metadata.file_path") if root is None else _path_below(root)
     raw = reader.text(paths).select(
         F.col("value").alias("line"),
         file_path.alias("source_file"),

@@ -90,15 +90,13 @@ def test_range_boundaries_within_one_percent(spark, mid_dir):
         previous = k
 
 
-def test_range_boundaries_from_a_sample(spark, mid_dir):
-    reviews = read_reviews(spark, mid_dir)
-    keys = sorted(_sort_key(r.product_id, r.user_name) for r in reviews.collect())
-    bounds = stats.approx_range_boundaries(reviews, 12, sample_rows=3000).collect()
-    assert len(bounds) == 11
-    for b in bounds:
-        k = _sort_key(b.product_id, b.user_name)
-        target = b.boundary * len(keys) / 12
-        assert sum(1 for x in keys if x < k) <= target + 0.05 * len(keys)
+def test_range_boundaries_are_exact_ranks_on_a_skewed_table(spark):
+    # Made-up reviews: one pair holds half of all rows.
+    rows = [("5", "hot", None, None)] * 500 + [(str(i % 10), f"u{i}", None, None) for i in range(499)] + [("7", None, None, None)]
+    keys = sorted(_sort_key(r[0], r[1]) for r in rows)
+    bounds = stats.approx_range_boundaries(spark.createDataFrame(rows, S.REVIEWS), 12).collect()
+    got = {b.boundary: _sort_key(b.product_id, b.user_name) for b in bounds}
+    assert got == {i: keys[math.ceil(i * len(keys) / 12) - 1] for i in range(1, 12)}
 
 
 def test_users_per_product_estimate(spark, mid_dir):

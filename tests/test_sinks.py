@@ -1,4 +1,4 @@
-"""Text sinks and small layout helpers, written to a fresh folder and read back."""
+"""Text sinks, written to a fresh folder and read back."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime
 
 from revscope import schema as S
 from revscope.operators.groups import group_by_pair
-from revscope.plans import sinks, store
+from revscope.plans import sinks
 from revscope.sources.wide import scan_wide_table
 
 # Made-up reviews; one has no time and one no text, so they give no line.
@@ -39,14 +39,3 @@ def test_any_result_can_be_written_as_rows(spark, scratch):
 def test_cells_read_by_path(spark, mid_dir):
     cells = scan_wide_table(spark, path=f"{mid_dir}/review_cells.parquet")
     assert cells.columns == S.CELL_COLUMNS and cells.count() > 0
-
-
-def test_rebalance_and_cache(spark):
-    reviews = spark.createDataFrame(ROWS, S.REVIEWS)
-    assert store.rebalance(reviews, 3).rdd.getNumPartitions() == 3
-    assert store.rebalance(reviews, 4, ["product_id"]).rdd.getNumPartitions() == 4
-    cached = store.warm_cache(reviews)
-    try:
-        assert cached.is_cached and cached.count() == len(ROWS)
-    finally:
-        cached.unpersist()

@@ -49,6 +49,9 @@ CASES = [
     (review_queries.batch_search_requests, review_queries.BATCH_SEARCH_REQUESTS_SQL),
     (review_queries.request_hit_counts, review_queries.REQUEST_HIT_COUNTS_SQL),
     (review_queries.duplicate_reviews_report, review_queries.DUPLICATE_REVIEWS_REPORT_SQL),
+    (review_queries.copied_texts_report, review_queries.COPIED_TEXTS_REPORT_SQL),
+    (review_queries.page_product_reviews, review_queries.PAGE_PRODUCT_REVIEWS_SQL),
+    (review_queries.packed_reviews_in_range, review_queries.PACKED_REVIEWS_IN_RANGE_SQL),
     (line_queries.filter_well_formed, line_queries.FILTER_WELL_FORMED_SQL),
     (line_queries.split_review_lines, line_queries.SPLIT_REVIEW_LINES_SQL),
     (line_queries.parse_time, line_queries.PARSE_TIME_SQL),
