@@ -95,21 +95,17 @@ def index_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.index_wide_rows(_wide_reviews(spark, data_dir), f"{run_folder(spark, 'wide-index')}/reviews")
 
 
-def _top_key(wide_reviews: DataFrame):
-    return params.top_value(wide_reviews, "row_key")
-
-
 def lookup_wide_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide reviews under the row key holding most review cells."""
-    reviews = _wide_reviews(spark, data_dir)
-    return wide.lookup_wide_row(reviews, _top_key(reviews), prefix=False)
+    layout = index_wide_rows(spark, data_dir)
+    return wide.lookup_wide_row(layout, params.top_value(layout, "row_key"), prefix=False)
 
 
 def lookup_wide_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide reviews of the three user names with most review cells, and one absent name."""
-    reviews = _wide_reviews(spark, data_dir)
-    users = params.top_values(reviews, "user_name", 3) + [params.ABSENT_USER]
-    return wide.lookup_wide_users(reviews, users)
+    layout = index_wide_rows(spark, data_dir)
+    users = params.top_values(layout, "user_name", 3) + [params.ABSENT_USER]
+    return wide.lookup_wide_users(layout, users)
 
 
 def wide_text_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
