@@ -15,7 +15,7 @@ The most used entry points are importable from the package itself::
 
 from revscope.operators.batch import batch_search, parse_requests
 from revscope.operators.lookup import search
-from revscope.plans.store import build_review_store, open_store
+from revscope.plans.store import append_reviews, build_review_store, open_store
 from revscope.session import build_session
 from revscope.sources.lines import accepted_reviews, ingest_lines
 from revscope.sources.text import read_review_files
@@ -24,6 +24,7 @@ __version__ = "0.1.0"
 
 __all__ = [
     "accepted_reviews",
+    "append_reviews",
     "batch_search",
     "build_review_store",
     "build_session",

@@ -26,13 +26,16 @@ few buckets.
 
 The copies are written into a fresh folder and a manifest is written last;
 a store is opened only through its manifest, so readers never see a
-half-built store.
+half-built store. ``append_reviews`` adds a batch with copies of its own in the
+same layout, and publishes it with a further line of the manifest.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +60,7 @@ MIN_ROWS_PER_FILE = 250_000
 # Parquet row-group size of store copies: small groups let a point lookup
 # read a few MB around its key instead of a 128 MB default group.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
+BUCKETED_REVIEWS = T.StructType(S.REVIEWS.fields + [T.StructField(BUCKET, T.IntegerType())])
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -181,23 +185,30 @@ class ReviewStore:
     by_user: str | None = None
     buckets: int = 1
     by_time: str | None = None
+    batches: tuple[str, ...] = ()
+
+    def _copy(self, name: str, schema: T.StructType, buckets: int = 1, key: str | None = None,
+              values: list | None = None) -> DataFrame:
+        """One copy as first built, followed by the same copy of every appended batch."""
+        paths = [getattr(self, name), *(f"{batch}/{name}" for batch in self.batches)]
+        return reduce(DataFrame.unionAll, [read_layout(self.spark, p, schema, buckets, key, values) for p in paths])
 
     def product_first(self, products: list | None = None) -> DataFrame:
         """The product-first copy, pruned to the buckets of ``products`` when given."""
-        return read_layout(self.spark, self.by_product, S.REVIEWS, self.buckets, "product_id", products)
+        return self._copy("by_product", S.REVIEWS, self.buckets, "product_id", products)
 
     def user_first(self, users: list | None = None) -> DataFrame:
         if self.by_user is None:
             raise ValueError("this store has no user-first copy")
-        return read_layout(self.spark, self.by_user, S.REVIEWS, self.buckets, "user_name", users)
+        return self._copy("by_user", S.REVIEWS, self.buckets, "user_name", users)
 
     def time_first(self) -> DataFrame:
         if self.by_time is None:
             raise ValueError("this store has no time-first copy")
-        return read_layout(self.spark, self.by_time, S.REVIEWS)
+        return self._copy("by_time", S.REVIEWS)
 
     def index(self, users: list | None = None) -> DataFrame:
-        return read_layout(self.spark, self.user_index, S.USER_INDEX, self.buckets, "user_name", users)
+        return self._copy("user_index", S.USER_INDEX, self.buckets, "user_name", users)
 
     def keyed_copy(self, key: str) -> tuple[DataFrame, int]:
         """The copy led by ``key`` with its bucket column, for joins on that key.
@@ -206,13 +217,12 @@ class ReviewStore:
         copy carries ``bucket``, and a join that includes it lets dynamic
         partition pruning skip buckets no probe names.
         """
-        lead = {"product_id": self.by_product, "user_name": self.by_user}.get(key)
-        if lead is None:
+        lead = {"product_id": "by_product", "user_name": "by_user"}.get(key)
+        if lead is None or getattr(self, lead) is None:
             return self.product_first(), 1
         if self.buckets <= 1:
-            return read_layout(self.spark, lead, S.REVIEWS), 1
-        full = T.StructType(S.REVIEWS.fields + [T.StructField(BUCKET, T.IntegerType())])
-        return self.spark.read.schema(full).parquet(lead), self.buckets
+            return self._copy(lead, S.REVIEWS), 1
+        return self._copy(lead, BUCKETED_REVIEWS), self.buckets
 
     def reviews_for(self, products=None, users=None, timed: bool = False) -> DataFrame:
         """The copy to filter: product-first when products are given, else user-first.
@@ -243,8 +253,7 @@ class ReviewStore:
         if self.buckets <= 1:
             return self.product_first().join(bounded_broadcast(postings.distinct()), keys, "left_semi")
         # Joining on the bucket lets dynamic partition pruning skip other buckets.
-        full = T.StructType(S.REVIEWS.fields + [T.StructField(BUCKET, T.IntegerType())])
-        first = self.spark.read.schema(full).parquet(self.by_product)
+        first = self._copy("by_product", BUCKETED_REVIEWS)
         postings = postings.distinct().withColumn(BUCKET, key_bucket(F.col("product_id"), self.buckets))
         return first.join(bounded_broadcast(postings), [BUCKET, *keys], "left_semi").select(*S.REVIEW_COLUMNS)
 
@@ -282,27 +291,61 @@ def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = Tru
     write_user_index(user_index_pairs(written), index, partitions, buckets=buckets)
     manifest = {"by_product": by_product, "by_user": by_user, "user_index": index, "buckets": buckets,
                 "by_time": by_time}
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(f"{root}/{MANIFEST}")
+    _publish(spark, root, manifest)
     return ReviewStore(spark, root, by_product, index, by_user, buckets, by_time)
 
 
+def append_reviews(store: ReviewStore, reviews: DataFrame, batch: str) -> ReviewStore:
+    """Add reviews to a published store; return the store with them.
+
+    ``batch`` names the delivery: a name that is already published adds nothing,
+    so a job that stopped can run again. The new rows get clustered copies of
+    their own and nothing written before changes. Readers see them once the
+    manifest names the batch. One append runs at a time. After many
+    batches, ``build_review_store(store.product_first(), new_root)`` merges them.
+    """
+    spark = prepare(store.spark)
+    store = open_store(spark, store.root)
+    if any(line.get("batch") == batch for line in _manifest(spark, store.root)):
+        return store
+    root = f"{store.root}/batches/{uuid.uuid4().hex[:12]}"
+    new = written_once(reviews.select(*S.REVIEW_COLUMNS), "new-reviews")
+    files = max(store.buckets, file_count(new.count(), spark.sparkContext.defaultParallelism))
+    for name, keys in (("by_product", PRODUCT_FIRST), ("by_user", USER_FIRST), ("by_time", TIME_FIRST)):
+        if getattr(store, name) is not None:
+            write_clustered(new, f"{root}/{name}", keys, files, buckets=1 if name == "by_time" else store.buckets)
+    pairs = user_index_pairs(new).join(store.index(), ["user_name", "product_id"], "left_anti")
+    write_user_index(pairs, f"{root}/user_index", files, buckets=store.buckets)
+    _publish(spark, store.root, {"batch": batch, "root": root}, "append")
+    return open_store(spark, store.root)
+
+
+def _publish(spark: SparkSession, root: str, entry: dict, mode: str = "errorifexists") -> None:
+    line = spark.createDataFrame([(json.dumps(entry),)], "manifest string")
+    line.coalesce(1).write.mode(mode).text(f"{root}/{MANIFEST}")
+
+
+def _manifest(spark: SparkSession, root: str) -> list[dict]:
+    """The lines of a store's manifest: the first build and one per appended batch."""
+    try:
+        return [json.loads(row[0]) for row in spark.read.text(f"{root}/{MANIFEST}").collect()]
+    except AnalysisException:
+        return []
+
+
 class StoreNotPublished(LookupError):
     """The folder holds no complete manifest: the build did not finish."""
 
 
 def open_store(spark: SparkSession, root: str) -> ReviewStore:
     """Open a published store through its manifest."""
-    try:
-        row = spark.read.text(f"{root}/{MANIFEST}").first()
-    except AnalysisException:
-        row = None
-    if row is None:
+    lines = _manifest(spark, root)
+    if not lines:
         raise StoreNotPublished(f"no published store at {root}")
-    manifest = json.loads(row[0])
+    manifest = next(line for line in lines if "batch" not in line)
+    batches = tuple(sorted(line["root"] for line in lines if "batch" in line))
     return ReviewStore(spark, root, manifest["by_product"], manifest["user_index"], manifest.get("by_user"),
-                       int(manifest.get("buckets", 1)), manifest.get("by_time"))
+                       int(manifest.get("buckets", 1)), manifest.get("by_time"), batches)
 
 
 def index_wide_rows(wide_reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
