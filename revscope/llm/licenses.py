@@ -1,10 +1,11 @@
 """License notices in documents, by phrases and by an exact set-similarity join.
 
-Each line of a document is a set of words, as is each notice template. A line
-matches if it holds a given share of a template's words. Words are ordered from
-the rarest to the commonest over all documents; a line that reaches the share
-must hold one of the first few words of the template in this order, so lines and
-templates are joined on these rare words alone.
+A notice matches where a stretch of the text, wrapped or not, holds a given share
+of its words. The stretch may be twice as long as the notice, which leaves room for
+names and comment signs but not for words scattered over a long text. Words are
+ordered from the rarest to the commonest over all documents; a stretch that reaches
+the share must hold one of the first few words of the notice in this order, so only
+the surroundings of these rare words are joined with the notices.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ NOTICES = [
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
 ]
 CONTAINMENT = 0.9
+#: Words of text, for each word of a notice, among which the notice must stand.
+SPREAD = 2
 
 
 def phrase_pattern(phrases: list[str]) -> str:
@@ -53,31 +56,35 @@ def _array(words: list[str]) -> Column:
 
 
 def match_notices(texts: DataFrame, notices: list[tuple[str, str]], containment: float) -> DataFrame:
-    """Lines that hold at least `containment` of a notice's words: key, label, share.
+    """Stretches that hold at least `containment` of a notice's words: key, label, share.
 
-    texts has `key`, `text` and `held`, the notice words in the text. All such lines
-    are found. In how many texts each notice word stands, a few dozen rows, is all
-    that comes to the driver.
+    texts has `key`, `text` and `held`, the notice words in the text. Every notice
+    in a text is found, with its largest share. In how many texts each notice word
+    stands, a few dozen rows, is all that comes to the driver.
     """
-    sets = [(label, set(notice.split())) for label, notice in notices]
+    sets = [(label, set(notice.split()), SPREAD * len(notice.split())) for label, notice in notices]
     counts = {row[0]: row[1] for row in texts.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
-    ranks = {word: i for i, word in enumerate(sorted(set().union(*(words for _, words in sets)), key=lambda w: (counts.get(w, 0), w)))}
+    ranks = {word: i for i, word in enumerate(sorted(set().union(*(words for _, words, _ in sets)), key=lambda w: (counts.get(w, 0), w)))}
     prefixes = []
-    for number, (label, words) in enumerate(sets):
+    for number, (label, words, width) in enumerate(sets):
         ordered = sorted(ranks[w] for w in words)
         needed = math.ceil(containment * len(ordered) - 1e-9)
-        prefixes += [(number, label, needed, place, ordered[place], ordered) for place in range(len(ordered) - needed + 1)]
-    wanted = texts.sparkSession.createDataFrame(prefixes, "number int, label string, needed int, place int, rank int, ranks array<int>")
+        prefixes += [(number, label, needed, width, rank, ordered) for rank in ordered[: len(ordered) - needed + 1]]
+    wanted = texts.sparkSession.createDataFrame(prefixes, "number int, label string, needed int, width int, rank int, ranks array<int>")
     rank_of = F.create_map(*(F.lit(x) for pair in ranks.items() for x in pair))
-    lines = texts.where("text is not null").select("key", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    known = F.array_intersect(F.split(F.lower("block"), f"[{SIGN}]+"), _array(list(ranks)))
-    held = lines.select("key", "line", F.array_sort(F.transform(known, lambda w: rank_of[w])).alias("held"))
-    probes = held.select("*", F.posexplode("held").alias("at", "rank"))
-    # Length: the line has enough words. Position: before and after the common word enough are left on both sides.
-    reachable = F.least("at", "place") + F.least(F.size("held") - F.col("at"), F.size("ranks") - F.col("place"))
-    near = probes.join(F.broadcast(wanted), "rank").where((F.size("held") >= F.col("needed")) & (reachable >= F.col("needed")))
-    shared = F.size(F.array_intersect("held", "ranks"))
-    return near.where(shared >= F.col("needed")).select("key", "label", (shared / F.size("ranks")).alias("share"))
+    rare = _array([word for word, rank in ranks.items() if rank in {p[4] for p in prefixes}])
+    widest = max(width for _, _, width in sets)
+    words = texts.where("text is not null").select("key", F.split(F.lower("text"), f"[{SIGN}]+").alias("words"))
+    places = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains(rare, w), i)), lambda i: i.isNotNull())
+    # `before` words stand ahead of the rare one in its surroundings.
+    before = lambda i: F.least(i, F.lit(widest - 1))
+    around = F.transform(places, lambda i: F.struct(before(i).alias("before"), F.slice("words", i - before(i) + 1, before(i) + widest).alias("near")))
+    probes = words.select("key", F.explode(around).alias("at")).select("key", "at.before", F.transform("at.near", lambda w: rank_of[w]).alias("near"))
+    met = probes.withColumn("rank", F.get("near", F.col("before"))).join(F.broadcast(wanted), "rank")
+    likely = met.where(F.size(F.array_intersect("near", "ranks")) >= F.col("needed"))
+    starts = F.sequence(F.greatest(F.col("before") - F.col("width") + 1, F.lit(0)), F.col("before"))
+    most = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("near", i + 1, F.col("width")), F.col("ranks")))))
+    return likely.select("key", "label", "needed", most.alias("shared"), F.size("ranks").alias("all")).where("shared >= needed").select("key", "label", (F.col("shared") / F.col("all")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", *, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
@@ -87,10 +94,10 @@ def scan_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", *, p
     order), first_word and last_word (the first words of the first and last such
     place, counted from 0; null without one), base_labels and labels (with those of
     matched notices), both distinct, sorted and joined by commas, and score (1 for a
-    phrase, else the largest share of a notice that a line holds, else 0). ASCII
+    phrase, else the largest share of a notice found in one place, else 0). ASCII
     letters match in any case. A null text counts as empty. Keys are unique; other
     columns are left out. Texts are read once; of those with all the words that a
-    notice needs, the text is kept for a look at its lines.
+    notice needs, the text is kept for a look at where they stand.
     """
     sets = [set(notice.split()) for _, notice in notices]
     phrase_words = {p: set(p.split()) for p in phrases}
