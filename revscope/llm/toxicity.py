@@ -29,9 +29,9 @@ TRIGRAMS = 4096
 #: Words seen no more often in training have only the vectors of their trigrams.
 RARE = 7
 KEPT_WORDS = 8000
-#: Labelled texts that a network learns from at most, and windows taken from each.
+#: Labelled texts that a network learns from at most; fewer, if they have more characters than the driver should hold.
 TRAINING_ROWS = 4000
-TRAINING_WINDOWS = 12
+TRAINING_CHARS = 32_000_000
 EPOCHS = 6
 
 
@@ -197,16 +197,20 @@ def fit(texts: pa.Array, groups: np.ndarray, labels: np.ndarray, epochs: int = E
 def train_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None, text: str = "text", key: str = "doc_id", label: str = "toxic", *, rows: int = TRAINING_ROWS) -> tuple[pa.Array, dict[str, np.ndarray]]:
     """Learn from about `rows` labelled texts, drawn by a hash of their keys.
 
-    Of each text up to TRAINING_WINDOWS windows come to the driver, drawn alike.
-    Rows without text or label teach nothing; without any the scores mean nothing.
+    All windows of each drawn text come to the driver, as any of them may be what
+    its label is about. Of long texts fewer are drawn. Rows without text or label
+    teach nothing; without any the scores mean nothing.
     """
     usable = labels.where(F.col(label).isNotNull() & (F.lit(True) if learn is None else learn)).select(key, F.col(label).cast("int").alias("_label"))
     parts = 1_000_000
-    kept = usable.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(parts)) < min(parts, math.ceil(parts * rows / max(usable.count(), 1))))
-    words = F.split(text, r"[\x20\x09-\x0D]+")
-    cut = F.transform(F.sequence(F.lit(0), F.size("_words") - 1, F.lit(WINDOW)), lambda i: F.struct(F.xxhash64(F.col(key), i).alias("draw"), F.array_join(F.slice("_words", i + 1, F.lit(WINDOW)), " ").alias("text")))
-    sample = docs.where(F.col(text).isNotNull()).join(F.broadcast(kept), key).select(key, "_label", words.alias("_words"))
-    found = sample.select(key, "_label", F.explode(F.slice(F.array_sort(cut), 1, TRAINING_WINDOWS)).alias("w")).select(F.col(key).alias("doc"), "_label", "w.text").toArrow().sort_by([("doc", "ascending"), ("text", "ascending")])
+    drawn = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(parts))
+    limit = min(parts, math.ceil(parts * rows / max(usable.count(), 1)))
+    texts = docs.where(F.col(text).isNotNull())
+    chars = texts.join(F.broadcast(usable.where(drawn < limit)), key).agg(F.sum(F.length(text))).first()[0] or 0
+    kept = usable.where(drawn < math.ceil(limit * min(1, TRAINING_CHARS / max(chars, 1))))
+    sample = texts.join(F.broadcast(kept), key).select(key, "_label", F.split(text, r"[\x20\x09-\x0D]+").alias("_words"))
+    cut = F.transform(F.sequence(F.lit(0), F.size("_words") - 1, F.lit(WINDOW)), lambda i: F.array_join(F.slice("_words", i + 1, F.lit(WINDOW)), " "))
+    found = sample.select(F.col(key).alias("doc"), "_label", F.explode(cut).alias("text")).toArrow().sort_by([("doc", "ascending"), ("text", "ascending")])
     return fit(found["text"].combine_chunks(), found["doc"].to_numpy(), found["_label"].to_numpy())
 
 
