@@ -29,7 +29,10 @@ SHORTEST_PASSAGE = 50
 #: A chain loses this much of a seed's worth, one per word, for each word of a gap on either side.
 GAP_COST = 0.15
 #: Words of context handed to the alignment on both sides of a chain.
-CONTEXT = 32
+CONTEXT = 64
+#: What an edit costs beyond a chain, in words, and how far an alignment may fall behind before it ends.
+EDIT_COST = 4
+LARGEST_DROP = 12
 #: Parts of a passage that stand in different documents join over as many words between them.
 TOUCHING = 2
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -108,16 +111,37 @@ def _chain_pairs(part: pd.DataFrame, cuts: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["a", "b", "a_from", "a_to", "b_from", "b_to"])
 
 
-def _reach(a: np.ndarray, b: np.ndarray) -> int:
-    """How far two texts go on alike, over single replaced words if three equal ones follow for each."""
+def reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
+    """How many words of each text go on alike, over inserted, deleted and replaced words.
+
+    Each edit must be made up for by three equal words. By the number of edits, the
+    furthest place on each diagonal of the alignment is kept, as long as it is not
+    too far behind the best.
+    """
     n = min(len(a), len(b))
-    if not n:
-        return 0
-    gains = np.cumsum(np.where(a[:n] == b[:n], 1, -3))
-    ends = np.flatnonzero(np.maximum.accumulate(gains) - gains > 6)
-    gains = gains[: ends[0]] if len(ends) else gains
-    best = int(np.argmax(gains))
-    return best + 1 if gains[best] > 0 else 0
+    same = a[:n] == b[:n]
+    start = n if same.all() else int(same.argmin())
+    if start == n:
+        return n, n
+    a, b = a[start:].tolist(), b[start:].tolist()
+    front, edits, best, found = {0: 0}, 0, 0.0, (0, 0)
+    while front:
+        kept = {}
+        for shift, i in front.items():
+            j = i - shift
+            while i < len(a) and j < len(b) and a[i] == b[j]:
+                i, j = i + 1, j + 1
+            gain = (i + j) / 2 - EDIT_COST * edits
+            if gain > best:
+                best, found = gain, (i, j)
+            if gain >= best - LARGEST_DROP:
+                kept[shift] = i
+        front, edits = {}, edits + 1
+        for shift, i in kept.items():
+            for to, place in ((shift, i + 1), (shift + 1, i + 1), (shift - 1, i)):
+                if place <= len(a) and place - to <= len(b) and place > front.get(to, -1):
+                    front[to] = place
+    return start + found[0], start + found[1]
 
 
 def shared_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", *, shortest: int = SHORTEST_PASSAGE, similarity: float = 0.8) -> DataFrame:
@@ -165,8 +189,8 @@ def shared_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", *,
         (a0, a1, a2), (b0, b1, b2) = (np.split(x, [at, at + n]) for x, at, n in zip((a, b), lead, size, strict=True))
         if edit_distance(a1, b1, int((1 - similarity) * max(size))) is None:
             return None
-        before, after = _reach(a0[::-1], b0[::-1]), _reach(a2, b2)
-        return {"doc": pair["a"], "other": pair["b"], "start": pair["a_from"] - before, "stop": pair["a_to"] + after, "other_start": pair["b_from"] - before, "other_stop": pair["b_to"] + after}
+        before, after = reach(a0[::-1], b0[::-1]), reach(a2, b2)
+        return {"doc": pair["a"], "other": pair["b"], "start": pair["a_from"] - before[0], "stop": pair["a_to"] + after[0], "other_start": pair["b_from"] - before[1], "other_stop": pair["b_to"] + after[1]}
 
     parts = compare_pairs(docs, pairs, aligned, "doc bigint, other bigint, start bigint, stop bigint, other_start bigint, other_stop bigint", text, key, CONTEXT)
     by_start = Window.partitionBy("doc").orderBy("start", "stop", "other")
