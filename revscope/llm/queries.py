@@ -17,6 +17,7 @@ from revscope.llm.near_copies import near_copies
 from revscope.llm.packing import pack_documents
 from revscope.llm.passages import shared_passages
 from revscope.llm.quality import quality_rules
+from revscope.llm.sharding import balanced_shards, text_size
 from revscope.llm.toxicity import score_toxicity, train_toxicity
 from revscope.llm.url_filter import filter_urls, page_aliases
 from revscope.llm.vectors import near_vectors
@@ -91,3 +92,15 @@ def score_toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = score_toxicity(docs, train_toxicity(docs, _table(spark, folder, "labels"), _fold(5) != 0))
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """24 contiguous shards of all documents, of nearly equal size in bytes.
+
+    text_crc32 tells whether a shard holds the text as it was. grown_shard is null,
+    because shards that are cut by size move when their number changes.
+    """
+    docs = _table(spark, folder, "documents")
+    sized = docs.select("doc_id", text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    placed = balanced_shards(sized, F.col("size"), 24, "doc_id")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
