@@ -17,6 +17,7 @@ from revscope.llm.near_copies import near_copies
 from revscope.llm.packing import pack_documents
 from revscope.llm.passages import shared_passages
 from revscope.llm.quality import quality_rules
+from revscope.llm.ranking import rank_documents
 from revscope.llm.sharding import balanced_shards, text_size
 from revscope.llm.toxicity import score_toxicity, train_toxicity
 from revscope.llm.url_filter import filter_urls, page_aliases
@@ -104,3 +105,8 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     sized = docs.select("doc_id", text_size(F.col("text")).alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     placed = balanced_shards(sized, F.col("size"), 24, "doc_id")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rank_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
