@@ -19,12 +19,12 @@ import sys
 from datetime import datetime, timezone
 
 from revscope.operators import lookup
-from revscope.plans import jobs, line_queries, review_queries, wide_queries
+from revscope.plans import jobs, line_queries, review_queries, store_queries, wide_queries
 from revscope.plans.store import StoreNotPublished, open_store
 from revscope.plans.text_search import search_folder
 from revscope.session import build_session
 
-MODULES = (review_queries, line_queries, wide_queries, jobs)
+MODULES = (review_queries, line_queries, wide_queries, store_queries, jobs)
 
 
 def report_names() -> list[str]:

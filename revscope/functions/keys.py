@@ -53,11 +53,3 @@ def swap_key(keys: DataFrame, col: str = "ug_key") -> DataFrame:
         F.col(col).alias(col),
         F.regexp_replace(F.col(col), r"(?s)^(.*),([^,]*)$", "$2$1").alias("gu_key"),
     )
-
-
-BUCKET = "bucket"
-
-
-def key_bucket(col: Column, buckets: int) -> Column:
-    """Hash bucket of a key; folds to a literal when the key is a literal."""
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")

@@ -86,7 +86,7 @@ def lookup_pair_in_range(source, product: str, user: str, start, end) -> DataFra
 
 def lookup_user_first_in_range(source, user: str, product: str, start, end) -> DataFrame:
     """The pair-in-range lookup answered from the user-first layout."""
-    df = source if isinstance(source, DataFrame) else source.user_first(probe_set([user]))
+    df = source if isinstance(source, DataFrame) else source.user_first()
     return df.where(review_condition(_key(product), [user], start, end))
 
 
@@ -123,12 +123,11 @@ def lookup_users_in_range(source, users: Iterable[str], start, end) -> DataFrame
 def products_of_user(index, user: str) -> DataFrame:
     """The (user, product) entries of one user in a user index; no review is read.
 
-    ``index`` is a user-index DataFrame or a review store, whose index is read
-    pruned to the user's bucket.
+    ``index`` is a user-index DataFrame or a review store.
     """
     users = _key(user)
     if not isinstance(index, DataFrame):
-        index = index.index(users)
+        index = index.index()
     if not users:
         return index.where(F.lit(False)).select("user_name", "product_id")
     return index.where(F.col("user_name") == F.lit(users[0])).select("user_name", "product_id")

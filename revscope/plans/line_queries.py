@@ -8,13 +8,14 @@ lazy DataFrame. The ``*_SQL`` constants state the same results in SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revscope.functions.text import parse_time as _parse_time
 from revscope.operators import filters, quality
 from revscope.plans import maintenance
 from revscope.plans.review_queries import NONBLANK_SQL
 from revscope.plans.store import user_index_pairs
-from revscope.session import prepare, run_folder
+from revscope.session import prepare, run_folder, written_once
 from revscope.sources import lines as L
 from revscope.sources.tables import read_lines, read_reviews
 from revscope.sources.text import select_by_glob
@@ -179,3 +180,18 @@ RESENT_OVERLAP_REPORT_SQL = (
 def resent_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per re-delivered file, its lines and how many repeat a line of the original delivery."""
     return quality.resent_overlap_report(_lines(spark, data_dir))
+
+
+REPLACE_RESENT_FILES_SQL = (
+    ACCEPTED_SQL + ", named AS (SELECT DISTINCT source_file, landed_at, starts_with(source_file, 'reviews/resent/') AS again, "
+    "regexp_replace(source_file, '^reviews/resent/', 'reviews/') AS file FROM review_lines), "
+    "newest AS (SELECT file, source_file FROM named QUALIFY row_number() OVER (PARTITION BY file ORDER BY landed_at DESC, again DESC) = 1) "
+    "SELECT line_id, file, product_id, user_name, comment_time, comment_text FROM accepted JOIN newest USING (source_file)"
+)
+
+
+def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed reviews of each file's newest delivery, written as a table."""
+    newest = L.newest_deliveries(_lines(spark, data_dir))
+    reviews = L.ingest_lines(newest.select(F.struct("line_id", "file").alias("line_id"), "line"))
+    return written_once(reviews.select("line_id.line_id", "line_id.file", "product_id", "user_name", "comment_time", "comment_text"), "newest-reviews")

@@ -1,57 +1,58 @@
-"""Review store layouts.
-
-A store is a folder holding the same reviews in up to three clustered copies
-plus a user-to-product index:
-
-- ``by_product``: range-partitioned and sorted by product, user, time;
-  product, pair and product-list lookups read few files and row groups.
-- ``by_user``: the same rows led by user, for user lookups.
-- ``by_time`` (optional): the same rows led by time, for searches by a time
-  range alone.
-- ``user_index``: distinct (user, product) pairs of non-blank users,
-  clustered by user.
-
-Range partitioning includes the trailing sort columns, so a product or
-user that holds a large share of the rows is spread over many files
-instead of landing in one task. Times are written as microsecond
-timestamps so range filters use Parquet statistics.
-
-Large stores are also split into hash buckets of the leading key, stored as
-a ``bucket=<n>`` partition folder. A lookup names the buckets of its keys,
-so Spark lists and opens only those folders instead of every file footer.
-The bucket count follows the row count (one bucket per
-``ROWS_PER_BUCKET`` rows, a power of two); small stores have no buckets.
-Range partitioning leads with the bucket, so each task writes files for
-few buckets.
-
-The copies are written into a fresh folder and a manifest is written last;
-a store is opened only through its manifest, so readers never see a
-half-built store. ``append_reviews`` adds a batch with copies of its own in the
-same layout, and publishes it with a further line of the manifest.
+"""Review stores: the same reviews in several layouts, as Spark tables.
+
+A store is a folder holding up to three copies of the reviews and two small tables:
+
+- ``by_product``: bucketed by product and sorted by product, user and time, for product,
+  pair and product-list lookups.
+- ``by_user``: the same rows bucketed by user and sorted by user first.
+- ``by_time`` (optional): the same rows sorted by time, for searches by a time range alone.
+- ``user_index``: distinct (user, product) pairs of non-blank users.
+- ``deliveries``: the names of the deliveries that were taken in.
+
+Each is an external table with one partition per batch. Spark finds the buckets, files and
+row groups of a key from the plain filter on it. Rows are dealt out by ranges of bucket,
+key columns and a per-row tiebreak, so a product or user with a large share of all
+rows is spread over many files.
+
+A state file names the batches that readers see. It is written last, hence
+copies and index of a batch appear together, and what a stopped job wrote is never read.
+One job changes a store at a time. Jobs remove only files that the same run wrote;
+``ReviewStore.replaced`` lists the others that are no longer read, for the store's owner to remove.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revscope import schema as S
-from revscope.functions.keys import BUCKET, key_bucket
 from revscope.functions.text import is_blank_value, is_nonblank
 from revscope.operators.joins import bounded_broadcast
 from revscope.session import prepare, written_once
+from revscope.sources.lines import accepted_reviews
 
 PRODUCT_FIRST = ["product_id", "user_name", "comment_time"]
 USER_FIRST = ["user_name", "product_id", "comment_time"]
 TIME_FIRST = ["comment_time", "product_id", "user_name"]
-MANIFEST = "_manifest"
+PAIR = ["product_id", "user_name"]
+DELIVERIES = T.StructType([T.StructField("name", T.StringType())])
+#: Columns, sort order and whether the first of them is the bucket key.
+TABLES = {
+    "by_product": (S.REVIEWS, PRODUCT_FIRST, True),
+    "by_user": (S.REVIEWS, USER_FIRST, True),
+    "by_time": (S.REVIEWS, TIME_FIRST, False),
+    "user_index": (S.USER_INDEX, ["user_name", "product_id"], True),
+    "deliveries": (DELIVERIES, ["name"], False),
+}
+STATES = "_states"
+#: Part of the name of every batch that this process writes.
+RUN = uuid.uuid4().hex[:12]
 ROWS_PER_BUCKET = 50_000_000
 # Target rows per written file of a published store (a few hundred MB of reviews),
 # and the fewest rows worth a file of its own when spreading a write over cores.
@@ -60,7 +61,7 @@ MIN_ROWS_PER_FILE = 250_000
 # Parquet row-group size of store copies: small groups let a point lookup
 # read a few MB around its key instead of a 128 MB default group.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
-BUCKETED_REVIEWS = T.StructType(S.REVIEWS.fields + [T.StructField(BUCKET, T.IntegerType())])
+TIE = "_tie"
 
 
 def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
@@ -79,71 +80,41 @@ def file_count(rows: int, parallelism: int) -> int:
     return max(1, by_size, spread)
 
 
-def bucket_condition(key: str, values: list | None, buckets: int) -> Column | None:
-    """Partition predicate selecting the buckets of the given key values."""
-    if buckets <= 1 or values is None:
-        return None
-    if not values:
-        return F.lit(False)
-    return F.col(BUCKET).isin([key_bucket(F.lit(v), buckets) for v in values])
-
-
-TIE = "_tie"
-
-
-def _clustered(df: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+def _clustered(df: DataFrame, keys: list, partitions: int) -> DataFrame:
     """Range-partition by ``keys`` plus a per-row tiebreak, then sort within partitions.
 
     The tiebreak lets the range partitioner cut even a run of identical keys
     (repeated rows of one hot pair) into several partitions.
     """
-    ordered = [F.col(k).asc_nulls_first() for k in keys]
+    ordered = [F.col(k).asc_nulls_first() if isinstance(k, str) else k for k in keys]
     tied = df.withColumn(TIE, F.monotonically_increasing_id())
-    by = [*ordered, F.col(TIE)]
-    return tied.repartitionByRange(partitions, *by).sortWithinPartitions(*ordered).drop(TIE)
+    return tied.repartitionByRange(partitions, *ordered, F.col(TIE)).sortWithinPartitions(*ordered).drop(TIE)
 
 
-def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int | None = None,
-                    mode: str = "errorifexists", buckets: int = 1) -> None:
+def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` range-partitioned and sorted by ``keys`` as Parquet.
 
-    With ``buckets`` > 1 the rows are also split into ``bucket=<n>`` folders
-    by a hash of the first key. The number of files follows the number of rows
-    unless ``partitions`` states it; hand in written tables, which are cheap to count.
+    The number of files follows the number of rows unless ``partitions`` states it;
+    hand in written tables, which are cheap to count.
     """
     prepare(df.sparkSession)
-    partitions = partitions or max(buckets, file_count(df.count(), df.sparkSession.sparkContext.defaultParallelism))
-    if buckets > 1:
-        bucketed = df.withColumn(BUCKET, key_bucket(F.col(keys[0]), buckets))
-        writer = _clustered(bucketed, [BUCKET, *keys], partitions).write.partitionBy(BUCKET)
-    else:
-        writer = _clustered(df, keys, partitions).write
-    writer.mode(mode).option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(path)
+    partitions = partitions or file_count(df.count(), df.sparkSession.sparkContext.defaultParallelism)
+    _clustered(df, keys, partitions).write.mode(mode).option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(path)
 
 
-def read_layout(spark: SparkSession, path: str, schema: T.StructType, buckets: int = 1,
-                key: str | None = None, values: list | None = None) -> DataFrame:
-    """Read a written layout with its known schema, pruned to the buckets of ``values``."""
-    if buckets <= 1:
-        return spark.read.schema(schema).parquet(path)
-    full = T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])
-    df = spark.read.schema(full).parquet(path)
-    cond = bucket_condition(key, values, buckets) if key else None
-    if cond is not None:
-        df = df.where(cond)
-    return df.select(*[f.name for f in schema.fields])
+def _cluster(reviews: DataFrame, path: str, keys: list[str], partitions: int | None) -> DataFrame:
+    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, keys, partitions)
+    return reviews.sparkSession.read.schema(S.REVIEWS).parquet(path)
 
 
-def cluster_by_product(reviews: DataFrame, path: str, partitions: int | None = None, buckets: int = 1) -> DataFrame:
-    """Write reviews clustered by product, user, time; return the written store."""
-    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, PRODUCT_FIRST, partitions, buckets=buckets)
-    return read_layout(reviews.sparkSession, path, S.REVIEWS, buckets)
+def cluster_by_product(reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    """Write reviews clustered by product, user, time; return the written table."""
+    return _cluster(reviews, path, PRODUCT_FIRST, partitions)
 
 
-def cluster_by_user(reviews: DataFrame, path: str, partitions: int | None = None, buckets: int = 1) -> DataFrame:
-    """Write reviews clustered by user, product, time; return the written store."""
-    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, USER_FIRST, partitions, buckets=buckets)
-    return read_layout(reviews.sparkSession, path, S.REVIEWS, buckets)
+def cluster_by_user(reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+    """Write reviews clustered by user, product, time; return the written table."""
+    return _cluster(reviews, path, USER_FIRST, partitions)
 
 
 def cluster_by_time(reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
@@ -155,8 +126,7 @@ def cluster_by_time(reviews: DataFrame, path: str, partitions: int | None = None
     Null times sort first and sit in the leading files, where no time bound
     matches them.
     """
-    write_clustered(reviews.select(*S.REVIEW_COLUMNS), path, TIME_FIRST, partitions)
-    return read_layout(reviews.sparkSession, path, S.REVIEWS)
+    return _cluster(reviews, path, TIME_FIRST, partitions)
 
 
 def user_index_pairs(reviews: DataFrame) -> DataFrame:
@@ -168,63 +138,69 @@ def user_index_pairs(reviews: DataFrame) -> DataFrame:
     )
 
 
-def write_user_index(pairs: DataFrame, path: str, partitions: int | None = None, mode: str = "errorifexists",
-                     buckets: int = 1) -> None:
-    write_clustered(pairs.select("user_name", "product_id"), path, ["user_name", "product_id"], partitions, mode,
-                    buckets)
+def write_user_index(pairs: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write (user, product) pairs clustered by user."""
+    write_clustered(pairs.select("user_name", "product_id"), path, ["user_name", "product_id"], partitions)
 
 
 @dataclass(frozen=True)
 class ReviewStore:
-    """Paths of a published store; lookups choose the copy that fits their keys."""
+    """A store as it stood when it was opened; lookups choose the copy that fits their keys."""
 
     spark: SparkSession
     root: str
-    by_product: str
-    user_index: str
-    by_user: str | None = None
-    buckets: int = 1
-    by_time: str | None = None
+    name: str
+    tables: tuple[str, ...]
+    buckets: int
     batches: tuple[str, ...] = ()
+    #: Files that are no longer read, left by earlier runs.
+    replaced: tuple[str, ...] = ()
+    step: int = 0
+
+    def table(self, copy: str) -> str:
+        """Name of a copy in Spark's catalog."""
+        return f"review_store_{self.name}_{copy}"
+
+    def path(self, copy: str) -> str:
+        return f"{self.root}/{copy}"
+
+    def _live(self, df: DataFrame, copy: str) -> DataFrame:
+        """The rows of published batches; Spark prunes the partitions, and files by their names."""
+        folders = {f"{copy}/batch={batch}" for batch in self.batches}
+        gone = [path.rsplit("/", 1)[1] for path in self.replaced if "/".join(path.split("/")[-3:-1]) in folders]
+        rows = df.where(F.col("batch").isin(list(self.batches)))
+        return rows.where(~F.col("_metadata.file_name").isin(gone)) if gone else rows
+
+    def read(self, copy: str) -> DataFrame:
+        """One copy, for filters on its key: Spark opens only the buckets that can hold it."""
+        if copy not in self.tables:
+            raise ValueError(f"this store has no copy {copy}")
+        return self._live(self.spark.table(self.table(copy)), copy).select(*TABLES[copy][0].names)
+
+    def scan(self, copy: str) -> DataFrame:
+        """One copy and the file of each row, for joins and groupings of many keys.
+
+        Buckets play no part here, so that a bucket with a very frequent key doesn't become one task.
+        """
+        schema = T.StructType([*TABLES[copy][0].fields, T.StructField("batch", T.StringType())])
+        rows = self._live(self.spark.read.schema(schema).parquet(self.path(copy)), copy)
+        return rows.select(*TABLES[copy][0].names, F.col("_metadata.file_path").alias("file"))
 
-    def _copy(self, name: str, schema: T.StructType, buckets: int = 1, key: str | None = None,
-              values: list | None = None) -> DataFrame:
-        """One copy as first built, followed by the same copy of every appended batch."""
-        paths = [getattr(self, name), *(f"{batch}/{name}" for batch in self.batches)]
-        return reduce(DataFrame.unionAll, [read_layout(self.spark, p, schema, buckets, key, values) for p in paths])
-
-    def product_first(self, products: list | None = None) -> DataFrame:
-        """The product-first copy, pruned to the buckets of ``products`` when given."""
-        return self._copy("by_product", S.REVIEWS, self.buckets, "product_id", products)
-
-    def user_first(self, users: list | None = None) -> DataFrame:
-        if self.by_user is None:
-            raise ValueError("this store has no user-first copy")
-        return self._copy("by_user", S.REVIEWS, self.buckets, "user_name", users)
+    def product_first(self) -> DataFrame:
+        return self.read("by_product")
 
-    def time_first(self) -> DataFrame:
-        if self.by_time is None:
-            raise ValueError("this store has no time-first copy")
-        return self._copy("by_time", S.REVIEWS)
+    def user_first(self) -> DataFrame:
+        return self.read("by_user")
 
-    def index(self, users: list | None = None) -> DataFrame:
-        return self._copy("user_index", S.USER_INDEX, self.buckets, "user_name", users)
+    def index(self) -> DataFrame:
+        return self.read("user_index")
 
-    def keyed_copy(self, key: str) -> tuple[DataFrame, int]:
-        """The copy led by ``key`` with its bucket column, for joins on that key.
+    def keyed_copy(self, key: str) -> DataFrame:
+        """The copy led by ``key`` if there is one, for joins on it."""
+        copy = "by_user" if key == "user_name" and "by_user" in self.tables else "by_product"
+        return self.scan(copy).select(*S.REVIEW_COLUMNS)
 
-        Returns the copy and its bucket count; with more than one bucket the
-        copy carries ``bucket``, and a join that includes it lets dynamic
-        partition pruning skip buckets no probe names.
-        """
-        lead = {"product_id": "by_product", "user_name": "by_user"}.get(key)
-        if lead is None or getattr(self, lead) is None:
-            return self.product_first(), 1
-        if self.buckets <= 1:
-            return self._copy(lead, S.REVIEWS), 1
-        return self._copy(lead, BUCKETED_REVIEWS), self.buckets
-
-    def reviews_for(self, products=None, users=None, timed: bool = False) -> DataFrame:
+    def reviews_for(self, products: list | None = None, users: list | None = None, timed: bool = False) -> DataFrame:
         """The copy to filter: product-first when products are given, else user-first.
 
         A search by time alone (``timed`` without keys) reads the time-first
@@ -234,118 +210,197 @@ class ReviewStore:
         product-first copy through the user index; blank names, which the
         index leaves out, are read from the copy directly.
         """
-        if products is None and users is None and timed and self.by_time is not None:
-            return self.time_first()
         if products is not None or users is None:
-            return self.product_first(products)
-        if self.by_user is not None:
-            return self.user_first(users)
-        keyed = [u for u in users if not is_blank_value(u)]
+            return self.read("by_time") if products is None and timed and "by_time" in self.tables else self.product_first()
+        if "by_user" in self.tables:
+            return self.user_first()
         blank = [u for u in users if is_blank_value(u)]
-        found = self._via_index(keyed)
-        if blank:
-            found = found.unionByName(self.product_first().where(F.col("user_name").isin(blank)))
-        return found
-
-    def _via_index(self, users: list) -> DataFrame:
-        postings = self.index(users).where(F.col("user_name").isin(users) if users else F.lit(False))
-        keys = ["product_id", "user_name"]
-        if self.buckets <= 1:
-            return self.product_first().join(bounded_broadcast(postings.distinct()), keys, "left_semi")
-        # Joining on the bucket lets dynamic partition pruning skip other buckets.
-        first = self._copy("by_product", BUCKETED_REVIEWS)
-        postings = postings.distinct().withColumn(BUCKET, key_bucket(F.col("product_id"), self.buckets))
-        return first.join(bounded_broadcast(postings), [BUCKET, *keys], "left_semi").select(*S.REVIEW_COLUMNS)
-
-
-def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = True,
-                       partitions: int | None = None, buckets: int | None = None,
-                       with_time_copy: bool = False) -> ReviewStore:
-    """Write the product-first copy, then derive the user copy and index from it.
-
-    ``with_time_copy`` adds a copy clustered by time for searches by time
-    alone; it costs one more range-partitioned write and is not bucketed.
-
-    All parts go under ``root`` (a new folder); the manifest is written last.
-    ``buckets`` and ``partitions`` (files per copy) default to counts chosen
-    from the number of rows.
+        keyed = [u for u in users if not is_blank_value(u)]
+        postings = self.index().where(F.col("user_name").isin(keyed) if keyed else F.lit(False))
+        found = self.keyed_copy("product_id").join(bounded_broadcast(postings.distinct()), PAIR, "left_semi")
+        return found.unionByName(self.product_first().where(F.col("user_name").isin(blank))) if blank else found
+
+    def _register(self) -> ReviewStore:
+        """Make the tables known to this session's catalog, with the partitions they have now."""
+        for copy in self.tables:
+            schema, keys, bucketed = TABLES[copy]
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+            order = ", ".join(keys)
+            buckets = f"CLUSTERED BY ({keys[0]}) SORTED BY ({order}) INTO {self.buckets} BUCKETS" if bucketed else ""
+            place = self.path(copy).replace("'", r"\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.table(copy)} ({columns}, batch string) USING parquet "
+                f"OPTIONS ('parquet.block.size' = '{ROW_GROUP_BYTES}') PARTITIONED BY (batch) {buckets} LOCATION '{place}'"
+            )
+            self.spark.sql(f"ALTER TABLE {self.table(copy)} RECOVER PARTITIONS")
+        return self
+
+    def _insert(self, copy: str, rows: DataFrame, batch: str, files: int) -> None:
+        """Add a batch of rows to one copy."""
+        schema, keys, bucketed = TABLES[copy]
+        lead = [F.pmod(F.hash(keys[0]), F.lit(self.buckets))] if bucketed else []
+        laid = _clustered(rows.select(*schema.names, F.lit(batch).alias("batch")), ["batch", *lead, *keys], files)
+        laid.write.insertInto(self.table(copy))
+
+    def _published(self, **changes) -> ReviewStore:
+        """Let readers see a new state; what came before stays as it was."""
+        store = replace(self, step=self.step + 1, **changes)
+        state = {k: getattr(store, k) for k in ("step", "name", "tables", "buckets", "batches", "replaced")}
+        line = self.spark.createDataFrame([(json.dumps(state),)], "state string")
+        line.coalesce(1).write.mode("append").text(f"{self.root}/{STATES}")
+        for copy in self.tables:  # files may be gone
+            self.spark.catalog.refreshTable(self.table(copy))
+        return store
+
+    def _without(self, files: list[str]) -> ReviewStore:
+        """Stop reading files of which nothing is needed any more, and remove those that this run wrote."""
+        own = [path for path in files if f"/batch={RUN}-" in path]
+        hidden = self._published(replaced=(*self.replaced, *files)) if files else self
+        for name in own:
+            path, files_of = _path(self.spark, name)
+            files_of.delete(path, False)
+        return hidden._published(replaced=tuple(f for f in hidden.replaced if f not in set(own))) if own else hidden
+
+
+def _path(spark: SparkSession, name: str):
+    """A path and the file system that holds it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(name))
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _new_batch() -> str:
+    return f"{RUN}-{uuid.uuid4().hex[:12]}"
+
+
+def _files(rows: DataFrame) -> list[str]:
+    """The files that hold the rows of a table."""
+    return [r[0] for r in rows.select("file").distinct().collect()]
+
+
+def _take_in(store: ReviewStore, reviews: DataFrame, deliveries: DataFrame, files: int | None = None) -> ReviewStore:
+    """Write reviews as a new batch of every table and publish it."""
+    batch = _new_batch()
+    files = files or file_count(reviews.count(), store.spark.sparkContext.defaultParallelism)
+    store._insert("by_product", reviews, batch, files)
+    new = replace(store, batches=(batch,))
+    for copy in ("by_user", "by_time"):
+        if copy in store.tables:
+            store._insert(copy, new.scan("by_product"), batch, files)
+    pairs = user_index_pairs(new.scan("by_product"))
+    if store.batches:
+        pairs = pairs.join(store.scan("user_index"), ["user_name", "product_id"], "left_anti")
+    store._insert("user_index", pairs, batch, files)
+    store._insert("deliveries", deliveries, batch, 1)
+    return store._published(batches=(*store.batches, batch))
+
+
+def build_review_store(reviews: DataFrame, root: str, with_user_copy: bool = True, partitions: int | None = None,
+                       buckets: int | None = None, with_time_copy: bool = False) -> ReviewStore:
+    """Publish reviews as a new store in the folder ``root``.
+
+    ``with_time_copy`` adds a copy sorted by time for searches by time alone; it costs one
+    more range-partitioned write. ``buckets`` and ``partitions`` (files per copy)
+    default to counts chosen from the number of rows.
     """
-    spark = reviews.sparkSession
-    prepare(spark)
-    if buckets is None or partitions is None:
-        rows = reviews.count()
-        buckets = bucket_count(rows) if buckets is None else buckets
-        partitions = partitions or max(buckets, file_count(rows, spark.sparkContext.defaultParallelism))
-    by_product = f"{root}/by_product"
-    write_clustered(reviews.select(*S.REVIEW_COLUMNS), by_product, PRODUCT_FIRST, partitions, buckets=buckets)
-    written = read_layout(spark, by_product, S.REVIEWS, buckets)
-    by_user = None
-    if with_user_copy:
-        by_user = f"{root}/by_user"
-        write_clustered(written, by_user, USER_FIRST, partitions, buckets=buckets)
-    by_time = None
-    if with_time_copy:
-        by_time = f"{root}/by_time"
-        write_clustered(written, by_time, TIME_FIRST, partitions)
-    index = f"{root}/user_index"
-    write_user_index(user_index_pairs(written), index, partitions, buckets=buckets)
-    manifest = {"by_product": by_product, "by_user": by_user, "user_index": index, "buckets": buckets,
-                "by_time": by_time}
-    _publish(spark, root, manifest)
-    return ReviewStore(spark, root, by_product, index, by_user, buckets, by_time)
+    spark = prepare(reviews.sparkSession)
+    if _states(spark, root):
+        raise FileExistsError(f"{root} holds a store already")
+    rows = None if buckets and partitions else reviews.count()
+    wanted = {"by_user": with_user_copy, "by_time": with_time_copy}
+    store = ReviewStore(spark, root, uuid.uuid4().hex[:12], tuple(c for c in TABLES if wanted.get(c, True)), buckets or bucket_count(rows))
+    for copy in store.tables:
+        folder, files = _path(spark, store.path(copy))
+        files.mkdirs(folder)
+    files = partitions or max(store.buckets, file_count(rows, spark.sparkContext.defaultParallelism))
+    return _take_in(store._register(), reviews, spark.createDataFrame([], DELIVERIES), files)
 
 
 def append_reviews(store: ReviewStore, reviews: DataFrame, batch: str) -> ReviewStore:
-    """Add reviews to a published store; return the store with them.
+    """Add the reviews of a delivery named ``batch``; return the store with them.
 
-    ``batch`` names the delivery: a name that is already published adds nothing,
-    so a job that stopped can run again. The new rows get clustered copies of
-    their own and nothing written before changes. Readers see them once the
-    manifest names the batch. One append runs at a time. After many
-    batches, ``build_review_store(store.product_first(), new_root)`` merges them.
+    A name that was taken in before adds nothing, so a job that stopped can run again.
+    Nothing written before changes.
     """
-    spark = prepare(store.spark)
-    store = open_store(spark, store.root)
-    if any(line.get("batch") == batch for line in _manifest(spark, store.root)):
+    store = open_store(prepare(store.spark), store.root)
+    if not store.read("deliveries").where(F.col("name") == batch).isEmpty():
         return store
-    root = f"{store.root}/batches/{uuid.uuid4().hex[:12]}"
-    new = written_once(reviews.select(*S.REVIEW_COLUMNS), "new-reviews")
-    files = max(store.buckets, file_count(new.count(), spark.sparkContext.defaultParallelism))
-    for name, keys in (("by_product", PRODUCT_FIRST), ("by_user", USER_FIRST), ("by_time", TIME_FIRST)):
-        if getattr(store, name) is not None:
-            write_clustered(new, f"{root}/{name}", keys, files, buckets=1 if name == "by_time" else store.buckets)
-    pairs = user_index_pairs(new).join(store.index(), ["user_name", "product_id"], "left_anti")
-    write_user_index(pairs, f"{root}/user_index", files, buckets=store.buckets)
-    _publish(spark, store.root, {"batch": batch, "root": root}, "append")
-    return open_store(spark, store.root)
+    return _take_in(store, reviews, store.spark.createDataFrame([(batch,)], DELIVERIES))
 
 
-def _publish(spark: SparkSession, root: str, entry: dict, mode: str = "errorifexists") -> None:
-    line = spark.createDataFrame([(json.dumps(entry),)], "manifest string")
-    line.coalesce(1).write.mode(mode).text(f"{root}/{MANIFEST}")
+def append_lines(store: ReviewStore, lines: DataFrame) -> ReviewStore:
+    """Add the accepted lines of all source files that weren't taken in before.
 
+    ``lines`` holds whole files. Files count as taken in once their reviews can be found, so after a
+    stop the same call loads what is missing, and nothing twice.
+    """
+    store = open_store(prepare(store.spark), store.root)
+    known = store.read("deliveries").select(F.col("name").alias("source_file"))
+    names = written_once(lines.select("source_file").distinct().join(known, "source_file", "left_anti"), "new-files")
+    if names.isEmpty():
+        return store
+    new = lines.join(bounded_broadcast(names), "source_file", "left_semi")
+    return _take_in(store, accepted_reviews(new), names.toDF("name"))
 
-def _manifest(spark: SparkSession, root: str) -> list[dict]:
-    """The lines of a store's manifest: the first build and one per appended batch."""
-    try:
-        return [json.loads(row[0]) for row in spark.read.text(f"{root}/{MANIFEST}").collect()]
-    except AnalysisException:
-        return []
+
+def merge_batches(store: ReviewStore, keep: int = 1) -> ReviewStore:
+    """Write all batches but the first ``keep`` as a single one, so lookups open fewer files.
+
+    Use the store that this returns: one opened before no longer has all its files.
+    """
+    store = open_store(prepare(store.spark), store.root)
+    added = replace(store, batches=store.batches[keep:])
+    if len(added.batches) < 2:
+        return store
+    batch = _new_batch()
+    files = file_count(added.scan("by_product").count(), store.spark.sparkContext.defaultParallelism)
+    old = []
+    for copy in store.tables:
+        store._insert(copy, added.scan(copy), batch, files if copy != "deliveries" else 1)
+        old += _files(added.scan(copy))
+    return store._published(batches=(*store.batches[:keep], batch))._without(old)
+
+
+def erase_pairs(store: ReviewStore, pairs: DataFrame) -> ReviewStore:
+    """Erase all reviews and index entries of the given (product_id, user_name) pairs.
+
+    Only files that hold a listed pair are written anew, without it. Pairs with a
+    null match nothing, and erasing a pair again changes nothing. Use the store that this
+    returns: one opened before no longer has all its files. If earlier runs wrote some of
+    the replaced files, they are no longer read but still there: remove those in ``replaced``.
+    """
+    store = open_store(prepare(store.spark), store.root)
+    listed = bounded_broadcast(written_once(pairs.select(*PAIR).distinct(), "erased-pairs"))
+    batch, old = _new_batch(), []
+    for copy in store.tables:
+        if copy == "deliveries":
+            continue
+        rows = store.scan(copy)
+        hit = _files(rows.join(listed, PAIR, "left_semi"))
+        if hit:
+            left = rows.where(F.col("file").isin(hit)).join(listed, PAIR, "left_anti")
+            store._insert(copy, left, batch, len(hit))
+            old += hit
+    return replace(store, batches=(*store.batches, batch))._without(old) if old else store
 
 
 class StoreNotPublished(LookupError):
-    """The folder holds no complete manifest: the build did not finish."""
+    """The folder holds no published state: the build did not finish."""
+
+
+def _states(spark: SparkSession, root: str) -> list[dict]:
+    try:
+        return [json.loads(row[0]) for row in spark.read.text(f"{root}/{STATES}").collect()]
+    except AnalysisException:
+        return []
 
 
 def open_store(spark: SparkSession, root: str) -> ReviewStore:
-    """Open a published store through its manifest."""
-    lines = _manifest(spark, root)
-    if not lines:
+    """Open a published store in its newest state."""
+    states = _states(spark, root)
+    if not states:
         raise StoreNotPublished(f"no published store at {root}")
-    manifest = next(line for line in lines if "batch" not in line)
-    batches = tuple(sorted(line["root"] for line in lines if "batch" in line))
-    return ReviewStore(spark, root, manifest["by_product"], manifest["user_index"], manifest.get("by_user"),
-                       int(manifest.get("buckets", 1)), manifest.get("by_time"), batches)
+    state = max(states, key=lambda s: s["step"])
+    return ReviewStore(spark, root, **{k: tuple(v) if isinstance(v, list) else v for k, v in state.items()})._register()
 
 
 def index_wide_rows(wide_reviews: DataFrame, path: str, partitions: int | None = None) -> DataFrame:

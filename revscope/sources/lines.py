@@ -91,3 +91,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     when its time text is not a valid instant.
     """
     return lines.select("line_id", "source_file", "line_no", "line", rejection_reason().alias("reason"))
+
+
+RESENT = "reviews/resent/"
+
+
+def newest_deliveries(lines: DataFrame) -> DataFrame:
+    """The lines of each file's newest delivery, with ``file``, the path of the original delivery.
+
+    A source file below ``reviews/resent/`` delivers the file without that ``resent/``
+    again. The delivery that landed last counts as a whole, the repeated one if both landed at once.
+    """
+    again = F.col("source_file").startswith(RESENT)
+    named = lines.withColumn("file", F.when(again, F.concat(F.lit("reviews/"), F.substring("source_file", len(RESENT) + 1, 2**31 - 1))).otherwise(F.col("source_file")))
+    deliveries = named.groupBy("file", "source_file").agg(F.max("landed_at").alias("landed"))
+    newest = deliveries.groupBy("file").agg(F.max_by("source_file", F.struct("landed", F.col("source_file").startswith(RESENT))).alias("source_file"))
+    return named.join(newest, ["file", "source_file"], "left_semi")

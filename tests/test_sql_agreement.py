@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revscope.plans import jobs, line_queries, review_queries, wide_queries
+from revscope.plans import jobs, line_queries, review_queries, store_queries, wide_queries
 from tests.helpers import assert_same_bag, duck
 
 CASES = [
@@ -63,6 +63,10 @@ CASES = [
     (line_queries.merge_user_index, line_queries.MERGE_USER_INDEX_SQL),
     (line_queries.late_lines_report, line_queries.LATE_LINES_REPORT_SQL),
     (line_queries.resent_overlap_report, line_queries.RESENT_OVERLAP_REPORT_SQL),
+    (line_queries.replace_resent_files, line_queries.REPLACE_RESENT_FILES_SQL),
+    (store_queries.grow_search_store, store_queries.GROW_SEARCH_STORE_SQL),
+    (store_queries.erase_reviews_job, store_queries.ERASE_REVIEWS_JOB_SQL),
+    (store_queries.also_reviewed_products, store_queries.ALSO_REVIEWED_PRODUCTS_SQL),
     (wide_queries.scan_wide_table, wide_queries.SCAN_WIDE_TABLE_SQL),
     (wide_queries.ensure_table, wide_queries.ENSURE_TABLE_SQL),
     (jobs.pair_range_search_job, jobs.PAIR_RANGE_SEARCH_JOB_SQL),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import contextlib
 import io
-import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -67,14 +66,17 @@ def test_times_are_stored_as_micros(spark, mid_dir, scratch):
     assert str(schema.field("comment_time").type).startswith("timestamp[us")
 
 
-def test_bucketed_store_prunes_to_the_probed_buckets(spark, mid_dir, scratch):
+def test_lookups_open_only_the_bucket_of_their_key(spark, mid_dir, scratch):
     reviews = read_reviews(spark, mid_dir)
-    built = store.build_review_store(reviews, f"{scratch}/store", buckets=8)
+    built = store.build_review_store(reviews, f"{scratch}/store", buckets=8, partitions=8)
     hits = lookup.lookup_products(built, ["10037554"])
-    plan = _plan(hits)
-    # The probe's bucket folds to a literal, so only that folder is listed and read.
-    assert re.search(r"PartitionFilters: \[isnotnull\(bucket#\d+\), \(bucket#\d+ = \d+\)\]", plan), plan
     assert Counter(map(tuple, hits.collect())) == Counter(map(tuple, lookup.lookup_products(reviews, ["10037554"]).collect()))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1g")  # one task for each file
+    try:
+        assert lookup.lookup_products(built, ["10037554"]).rdd.getNumPartitions() < built.product_first().rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
     assert store.bucket_count(10) == 1 and store.bucket_count(store.ROWS_PER_BUCKET * 3) == 4
     assert store.file_count(70_000, 8) == 1 and store.file_count(1_400_000, 8) == 6
     assert store.file_count(10 * store.ROWS_PER_FILE, 8) == 10
@@ -82,7 +84,7 @@ def test_bucketed_store_prunes_to_the_probed_buckets(spark, mid_dir, scratch):
 
 def test_an_unfinished_store_does_not_open(spark, mid_dir, scratch):
     reviews = read_reviews(spark, mid_dir)
-    # A build that stopped after its first copy: data written, no manifest.
+    # A build that stopped after its first copy: data written, no state.
     store.write_clustered(reviews, f"{scratch}/store/by_product", store.PRODUCT_FIRST)
     with pytest.raises(store.StoreNotPublished):
         store.open_store(spark, f"{scratch}/store")
@@ -132,7 +134,7 @@ def test_store_with_time_copy_answers_time_only_searches(spark, mid_dir, scratch
     reviews = read_reviews(spark, mid_dir)
     built = store.build_review_store(reviews, f"{scratch}/store", with_time_copy=True)
     reopened = store.open_store(spark, built.root)
-    assert reopened.by_time == built.by_time
+    assert reopened.tables == built.tables
     start, end = "2016-01-01", "2016-12-31 23:59:59"
     found = lookup.search(reopened, start=start, end=end)
     assert all("/by_time/" in f for f in found.inputFiles())

@@ -18,11 +18,11 @@ def test_appended_reviews_are_found_like_the_first(spark, small_dir, scratch, mo
     root = f"{scratch}/store"
     built = store.build_review_store(reviews.where(~late), root, with_user_copy, buckets=buckets, with_time_copy=True)
 
-    def stop(*args):
+    def stop(*args, **changes):
         raise RuntimeError("stopped before publishing")
 
     with monkeypatch.context() as patch:
-        patch.setattr(store, "_publish", stop)
+        patch.setattr(store.ReviewStore, "_published", stop)
         with pytest.raises(RuntimeError):
             store.append_reviews(built, reviews.where(late), "june")
     assert store.open_store(spark, root).product_first().count() == reviews.where(~late).count()
