@@ -10,18 +10,18 @@ replayed batch overwrites.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from revscope import schema as S
 from revscope.functions.text import is_nonblank
 from revscope.operators import wide
 from revscope.operators.filters import time_range_condition
-from revscope.operators.joins import bounded_broadcast
 from revscope.session import prepare
 from revscope.sources.lines import classify_lines, ingest_lines
 
@@ -103,76 +103,96 @@ def start_user_index(spark: SparkSession, landing: str, sink: str, checkpoint: s
     return _to_files(pairs, sink, checkpoint, once)
 
 
-class WideReviewStream:
-    """Continuously turns arriving cells into review rows under each key's current user.
+MONTHLY = "product_id string, month date, n_reviews bigint, latest_review timestamp, batch bigint"
 
-    State lives in tables under ``root``: arrived cells bucketed by row key,
-    the review rows recomputed for the keys each micro-batch touched, and
-    those touched keys, written last as the batch's commit point. A key's
-    current rows are the ones written by the latest batch that touched it,
-    so a later ``user:u1`` version replaces earlier rows. Every write is
-    keyed by the batch id and overwrites on replay.
+
+def start_monthly_activity(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                           once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep each product's review counts by month current, for ``monthly_activity`` to read.
+
+    No watermark applies, so a line counts in the month it was written in however late it
+    lands. The counts are the streaming state. Each micro-batch writes the months that it
+    changed to a folder of its own, which a replay overwrites.
+    """
+    prepare(spark)
+    reviews = ingest_lines(line_stream(spark, landing, max_files_per_trigger)).where(F.col("comment_time").isNotNull())
+    counts = reviews.groupBy("product_id", F.trunc("comment_time", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.max("comment_time").alias("latest_review")
+    )
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def monthly_activity(spark: SparkSession, sink: str) -> DataFrame:
+    """The current counts: of each product and month, what the latest micro-batch wrote."""
+    latest = F.max_by(F.struct("n_reviews", "latest_review"), "batch").alias("x")
+    return spark.read.schema(MONTHLY).parquet(sink).groupBy("product_id", "month").agg(latest).select("product_id", "month", "x.*")
+
+
+WIDE_ROWS = "row_key binary, generation bigint, user_value binary, version bigint, value binary"
+
+
+class _CurrentReviews(StatefulProcessor):
+    """Review cells of one row key under its newest user name.
+
+    State are the name with its version, and all review cells so far. Each change of the name
+    starts a new generation, which repeats the cells that count under the new name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.cells_path = f"{self.root}/cells"
-        self.touched_path = f"{self.root}/touched"
-        self.reviews_path = f"{self.root}/reviews"
-
-    def _bucket(self, col):
-        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        relevant = batch.where(F.col("family").isin(wide.USER_FAMILY, wide.REVIEW_FAMILY)).select(*S.CELL_COLUMNS)
-        relevant = relevant.withColumn("bucket", self._bucket(F.col("row_key")))
-        # One shuffle by bucket, so each bucket folder gets few files per batch.
-        relevant.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.cells_path}/batch={batch_id}"
-        )
-        touched = batch.select("row_key").distinct().withColumn("bucket", self._bucket(F.col("row_key")))
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.user = handle.getValueState("user", "version bigint, value binary, generation bigint")
+        self.cells = handle.getListState("cells", "qualifier binary, version bigint, value binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        before = self.user.get() if self.user.exists() else (None, None, 0)
+        version, name, generation = before
+        new = []
+        for batch in rows:
+            for family, qualifier, at, value in batch[["family", "qualifier", "version", "value"]].itertuples(index=False):
+                if family == wide.REVIEW_FAMILY:
+                    new.append((qualifier, int(at), value))
+                elif qualifier == wide.USER_QUALIFIER and (version is None or at > version):
+                    version, name = int(at), value
+        if new:
+            self.cells.appendList(new)
+        if version is None:
             return
-        cells = self.spark.read.schema(self._cells_schema()).parquet(self.cells_path)
-        cells = cells.where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
-        affected = cells.join(bounded_broadcast(touched.select("row_key")), "row_key", "left_semi")
-        rows = wide.review_cells(affected.select(*S.CELL_COLUMNS))
-        rows.write.mode("overwrite").parquet(f"{self.reviews_path}/batch={batch_id}")
-        # The touched keys are written last: readers switch a key to this
-        # batch's rows only once those rows exist.
-        touched.write.mode("overwrite").parquet(f"{self.touched_path}/batch={batch_id}")
-
-    @staticmethod
-    def _cells_schema() -> T.StructType:
-        return T.StructType(
-            S.CELLS.fields + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
-        )
-
-    def start(self, landing: str, checkpoint: str, once: bool = True,
-              max_files_per_trigger: int | None = None) -> StreamingQuery:
-        prepare(self.spark)
-        writer = cell_stream(self.spark, landing, max_files_per_trigger).writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
-        return writer.start()
-
-    def current(self) -> DataFrame:
-        """Current review rows: decoded row key, user, version, text."""
-        touched = self.spark.read.schema("row_key binary, bucket int, batch long").parquet(self.touched_path)
-        latest = touched.groupBy("row_key").agg(F.max("batch").alias("batch"))
-        rows = self.spark.read.schema(
-            "row_key binary, user_value binary, version long, value binary, batch long"
-        ).parquet(self.reviews_path)
-        current = rows.join(latest, ["row_key", "batch"])
-        return wide.decode_review_cells(current)
+        renamed = name != before[1]
+        if version != before[0]:
+            generation += renamed
+            self.user.update((version, name, generation))
+        cells = self.cells.get() if renamed and self.cells.exists() else new
+        found = ((key[0], generation, name, at, value) for qualifier, at, value in cells if qualifier == name)
+        if renamed:  # also if the new name has no reviews
+            found = chain([(key[0], generation, name, None, None)], found)
+        while some := list(islice(found, 1000)):
+            yield pd.DataFrame(some, columns=["row_key", "generation", "user_value", "version", "value"]).astype({"version": "Int64"})
+
+    def close(self) -> None:
+        pass
+
+
+def start_wide_reviews(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                       once: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Turn arriving wide-table cells into review rows, for ``wide_reviews`` to read.
+
+    Each row key's newest user name and its review cells are kept in Spark's state store,
+    so a micro-batch reads only new files, and a later ``user:u1`` version still
+    changes which cells count.
+    """
+    prepare(spark)
+    cells = cell_stream(spark, landing, max_files_per_trigger).where(F.col("family").isin(wide.USER_FAMILY, wide.REVIEW_FAMILY))
+    rows = cells.groupBy("row_key").transformWithStateInPandas(_CurrentReviews(), WIDE_ROWS, "Append", "none")
+    return _to_files(rows, sink, checkpoint, once)
+
+
+def wide_reviews(spark: SparkSession, sink: str) -> DataFrame:
+    """Current review rows, from each row key's latest generation: decoded row key, user, version and text."""
+    rows = spark.read.schema(WIDE_ROWS).parquet(sink)
+    latest = rows.groupBy("row_key").agg(F.max("generation").alias("generation"))
+    return wide.decode_review_cells(rows.where(F.col("version").isNotNull()).join(latest, ["row_key", "generation"]))

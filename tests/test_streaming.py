@@ -63,31 +63,35 @@ def _land_cells(spark, folder, cells):
 
 
 def test_wide_stream_follows_later_user_versions(spark, scratch):
-    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
-    job = streams.WideReviewStream(spark, f"{scratch}/state")
-    _land_cells(spark, f"{landing}/a", [
-        ("k1", "user", "u1", 1, "old"),
-        ("k1", "comm", "old", 1, "by old"),
-        ("k1", "comm", "new", 2, "by new"),
-        ("k2", "comm", "x", 1, "no user yet"),
-    ])
-    _wait(job.start(f"{landing}/*", ckpt))
-    first = Counter((r.row_key, r.user_name, r.comment_text) for r in job.current().collect())
-    assert first == Counter({("k1", "old", "by old"): 1})
-    _land_cells(spark, f"{landing}/b", [("k1", "user", "u1", 2, "new"), ("k2", "user", "u1", 1, "x")])
-    _wait(job.start(f"{landing}/*", ckpt))
-    second = Counter((r.row_key, r.user_name, r.comment_text) for r in job.current().collect())
-    assert second == Counter({("k1", "new", "by new"): 1, ("k2", "x", "no user yet"): 1})
-
-
-def test_wide_stream_ignores_a_batch_that_did_not_finish(spark, scratch):
-    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
-    job = streams.WideReviewStream(spark, f"{scratch}/state")
-    _land_cells(spark, f"{landing}/a", [("k1", "user", "u1", 1, "u"), ("k1", "comm", "u", 1, "kept")])
-    _wait(job.start(f"{landing}/*", ckpt))
-    # Rows of a later batch that stopped before writing its touched keys.
-    spark.createDataFrame(
-        [(bytearray(b"k1"), bytearray(b"u"), 9, bytearray(b"unfinished"))],
-        "row_key binary, user_value binary, version long, value binary",
-    ).write.parquet(f"{job.reviews_path}/batch=99")
-    assert [r.comment_text for r in job.current().collect()] == ["kept"]
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+
+    def after(*cells):
+        _land_cells(spark, f"{landing}/{len(cells)}{cells[0][3]}", cells)
+        streams.start_wide_reviews(spark, f"{landing}/*", sink, ckpt).awaitTermination()
+        return sorted((r.row_key, r.user_name, r.version, r.comment_text) for r in streams.wide_reviews(spark, sink).collect())
+
+    assert after(
+        ("k1", "user", "u1", 1, "old"), ("k1", "comm", "old", 1, "by old"), ("k1", "comm", "new", 2, "by new"),
+        ("k2", "comm", "x", 1, "no user yet"), ("k2", "info", "u1", 9, "x"), ("k2", "user", "u2", 9, "x"),
+    ) == [("k1", "old", 1, "by old")]
+    assert after(("k1", "user", "u1", 3, "new"), ("k2", "user", "u1", 1, "x")) == [("k1", "new", 2, "by new"), ("k2", "x", 1, "no user yet")]
+    # An older name changes nothing, a newer version of the same name neither; new cells are added.
+    assert after(("k1", "user", "u1", 2, "old"), ("k1", "comm", "new", 7, "more"), ("k2", "user", "u1", 5, "x")) == [
+        ("k1", "new", 2, "by new"), ("k1", "new", 7, "more"), ("k2", "x", 1, "no user yet"),
+    ]
+    # A name without reviews hides those of the name before.
+    assert after(("k1", "user", "u1", 8, "nobody")) == [("k2", "x", 1, "no user yet")]
+
+
+def test_monthly_counts_take_late_lines(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    waves = [
+        [f"1\ta\t{T}\tone", f"1\tb\t{T}\ttwo", "1\ta\tjunk\tno time", "too few", "2\tc\t2015-1-31 23:59:59\tlast second"],
+        ["1\td\t2016-05-01 00:00:00\tlate, and first second", f"1\ta\t{T}\tone", "2\tc\t2015-02-01 00:00:00\tnext month"],
+    ]
+    for i, wave in enumerate(waves):
+        _land_lines(spark, f"{landing}/{i}", wave, 10 * i)
+        for _ in range(2):  # the second start finds nothing new
+            streams.start_monthly_activity(spark, f"{landing}/*", sink, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = sorted((r.product_id, str(r.month), r.n_reviews, str(r.latest_review)) for r in streams.monthly_activity(spark, sink).collect())
+    assert got == [("1", "2016-05-01", 4, T), ("2", "2015-01-01", 1, "2015-01-31 23:59:59"), ("2", "2015-02-01", 1, "2015-02-01 00:00:00")]
