@@ -113,8 +113,8 @@ EXPLODE_PACKED_SQL = (
 
 
 def explode_packed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round trip: pack each pair's reviews into one string, then expand it again."""
-    return _explode_packed(groups.concat_by_pair(_reviews(spark, data_dir)))
+    """Round trip: pack each pair's reviews into strings of limited size, then expand them again."""
+    return _explode_packed(groups.pack_in_pages(_reviews(spark, data_dir)))
 
 
 # ------------------------------------------------------------- aggregations
@@ -593,5 +593,5 @@ PACKED_REVIEWS_IN_RANGE_SQL = (
 
 def packed_reviews_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of 2016 found inside the packed strings of all pairs."""
-    packed = groups.concat_by_pair(_reviews(spark, data_dir))
+    packed = groups.pack_in_pages(_reviews(spark, data_dir))
     return filters.filter_time_range(_unpack_payload(_explode_packed(packed)), *params.YEAR_2016)

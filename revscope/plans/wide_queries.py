@@ -9,6 +9,7 @@ cells under a name derived from its path, and then scan it.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,10 @@ from revscope import schema as S
 from revscope.functions.cells import decode_cells as _decode_cells
 from revscope.functions.cells import utf8_text
 from revscope.functions.keys import split_key as _split_key
-from revscope.operators import wide
+from revscope.operators import batch, wide
 from revscope.plans import params, sinks, store
-from revscope.session import prepare, run_folder
-from revscope.sources.tables import read_cells, read_reviews, table_path
+from revscope.session import prepare, run_folder, written_once
+from revscope.sources.tables import read_cells, read_requests, read_reviews, table_path
 from revscope.sources.wide import ensure_table as _ensure_table
 from revscope.sources.wide import register_table, scan_wide_table as _scan_wide_table
 
@@ -141,3 +142,30 @@ def wide_table_packed_index_job(spark: SparkSession, data_dir: str) -> DataFrame
     path = f"{root}/packed"
     store.write_clustered(packed, path, ["row_key"])
     return spark.read.parquet(path)
+
+
+def export_wide_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all reviews with a user and a text as wide cells, those with a shared row key to a table of their own."""
+    prepare(spark)
+    root = run_folder(spark, "wide-export")
+    exported, aside = wide.exportable(read_reviews(spark, data_dir))
+    aside.write.parquet(f"{root}/shared_keys")
+    wide.reviews_to_cells(exported, time.time_ns() // 1_000_000).write.parquet(f"{root}/cells")
+    return spark.read.schema(S.CELLS).parquet(f"{root}/cells")
+
+
+def publish_wide_reviews(wide_reviews: DataFrame, root: str) -> wide.WideStore:
+    """Write wide-table reviews once led by product and once led by user."""
+    spark = wide_reviews.sparkSession
+    rows = written_once(wide.as_reviews(wide_reviews), "wide-reviews")
+    for name, keys in (("by_product", ["product_id", "user_name"]), ("by_user", ["user_name", "product_id"])):
+        store.write_clustered(rows, f"{root}/{name}", keys)
+    return wide.WideStore(*(spark.read.schema(rows.schema).parquet(f"{root}/{name}") for name in ("by_product", "by_user")))
+
+
+def wide_request_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the wide reviews, then answer every request of the request table from them."""
+    published = publish_wide_reviews(_wide_reviews(spark, data_dir), run_folder(spark, "wide-store"))
+    no_time = {name: F.lit(None).cast("timestamp") for name in ("range_start", "range_end")}
+    requests = written_once(batch.parse_requests(read_requests(spark, data_dir)).withColumns(no_time), "wide-requests")
+    return batch.batch_matches(published, requests).select("request_id", "comment_text.row_key", "user_name", "comment_text.version", "comment_text.comment_text")

@@ -9,8 +9,10 @@ from datetime import datetime
 import pytest
 
 from revscope import schema as S
+from revscope.functions.payload import explode_packed, unpack_payload
 from revscope.operators import groups, order, stats
 from revscope.sources.tables import read_reviews
+from tests.helpers import assert_same_bag
 
 # Made-up reviews with null fields and non-ASCII names.
 ROWS = [
@@ -118,3 +120,11 @@ def test_hot_keys_report(spark, mid_dir):
     total = reviews.count()
     assert math.isclose(rows[0].share, rows[0].n_reviews / total)
     assert rows[0].n_reviews >= rows[1].n_reviews
+
+
+def test_packed_pages_hold_a_hot_pair_in_pieces(spark):
+    rows = [("1", "hot", datetime(2016, 1, 1), f"text {i % 9}") for i in range(95)] + [("2", None, datetime(2016, 1, 1), ";"), ("2", "x", None, "t")]
+    packed = groups.pack_in_pages(spark.createDataFrame(rows, S.REVIEWS).coalesce(1), 10)
+    assert packed.where("product_id = '1'").count() == 10
+    unpacked = unpack_payload(explode_packed(packed)).collect()
+    assert_same_bag(unpacked, rows[:-1])

@@ -9,9 +9,9 @@ import pytest
 from revscope import schema as S
 from revscope.functions.cells import decode_cells
 from revscope.functions.keys import split_key
-from revscope.operators import wide
+from revscope.operators import batch, wide
 from revscope.plans import store, wide_queries
-from revscope.sources.tables import read_cells, read_reviews
+from revscope.sources.tables import read_cells, read_requests, read_reviews
 from revscope.sources.wide import ensure_table, register_table, scan_wide_table
 from tests.helpers import assert_same_bag
 
@@ -172,3 +172,49 @@ def test_tables_are_created_only_when_missing(spark, mid_dir, scratch):
     fresh = ensure_table(spark, name + "_new", S.CELLS, location=f"{scratch}/new_table")
     assert fresh.count() == 0 and fresh.schema == ensure_table(spark, name + "_new").schema
     assert scan_wide_table(spark, table=name).count() == before
+
+
+def test_exported_cells_read_back_as_the_reviews(spark):
+    # Made-up reviews: 1 + 23 and 12 + 3 give the same row key.
+    rows = [("1", "23", "x"), ("12", "3", "y"), ("12", "3", "y"), ("7", "a*b", "t"), ("7", "a*b", "t"), ("7", "a*b", "u"), ("7", "", "no name"), ("8", None, "t"), ("8", "c", None)]
+    rows += [("9", "hot", f"text {i % 50}") for i in range(300)]
+    reviews = spark.createDataFrame([(p, u, None, t) for p, u, t in rows], S.REVIEWS).repartition(6)
+    exported, aside = wide.exportable(reviews)
+    assert_same_bag(aside.select("product_id", "user_name", "comment_text").collect(), rows[:3])
+    cells = wide.reviews_to_cells(exported, 1000).cache()
+    assert [(f.name, f.dataType) for f in cells.schema] == [(f.name, f.dataType) for f in S.CELLS]
+    found = cells.collect()
+    assert len({(bytes(r.row_key), r.family, bytes(r.qualifier), r.version) for r in found}) == len(found) == 3 + 304
+    assert {r.version for r in found if r.family == "comm"} == set(range(1000, 1304))
+    read = wide.wide_to_comments(cells).select("row_key", "user_name", "comment_text").collect()
+    assert_same_bag(read, [(p + u, u, t) for p, u, t in rows[3:] if u is not None and t is not None])
+
+
+def test_export_query_keeps_every_review(spark, small_dir, data_root):
+    for folder in (small_dir, str(data_root / "odd")):
+        reviews = read_reviews(spark, folder).where("user_name is not null and comment_text is not null")
+        exported, aside = wide.exportable(reviews)
+        cells = wide_queries.export_wide_cells(spark, folder)
+        assert cells.where("family = 'comm'").count() + aside.count() == reviews.count()
+        assert_same_bag(wide.wide_to_comments(cells).select("row_key", "user_name", "comment_text").collect(), exported.select("row_key", "user_name", "comment_text").collect())
+
+
+def test_wide_requests_equal_brute_force(spark, small_dir, data_root):
+    for folder in (small_dir, str(data_root / "odd")):
+        reviews = wide.wide_to_comments(read_cells(spark, folder)).collect()
+        expected = []
+        for r in read_requests(spark, folder).collect():
+            products, users = (None if x is None else {i.strip(" ") for i in x.split(",")} - {""} for x in (r.products, r.users))
+            expected += [
+                (r.request_id, *w) for w in reviews
+                if (users is None or w.user_name in users) and (products is None or any(w.row_key == p + w.user_name for p in products))
+            ]
+        assert_same_bag(wide_queries.wide_request_search_job(spark, folder).collect(), expected)
+
+
+def test_wide_requests_without_lists_or_items(spark, scratch):
+    published = wide_queries.publish_wide_reviews(spark.createDataFrame([("1a", "a", 1, "x"), ("2b", "c", 1, "y")], "row_key string, user_name string, version long, comment_text string"), scratch)
+    lists = [(1, None, None), (2, "", None), (3, None, " ,"), (4, "1,1,2b", None), (5, "2", "c"), (6, None, "c"), (7, "1,2", "a,b")]
+    requests = spark.createDataFrame([(*r, None, None, None) for r in lists], S.REQUESTS)
+    found = batch.batch_matches(published, batch.parse_requests(requests)).select("request_id", "comment_text.row_key").collect()
+    assert sorted(map(tuple, found)) == [(1, "1a"), (1, "2b"), (4, "1a"), (6, "2b"), (7, "1a")]
