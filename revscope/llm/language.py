@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Digits and number signs, which word characters include, but letters don't.
+NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())
+WORD = re.compile(rf"[^\W_{NUMBERS}]+")
 UNKNOWN = "und"
-#: Rows that a model learns from at most, and the words and n-grams of each length that it keeps.
-TRAINING_ROWS = 10_000
-KEPT_WORDS = 40_000
-KEPT_GRAMS = 20_000
+#: Rows that a model learns from at most.
+TRAINING_ROWS = 2_000
 LONGEST_GRAM = 4
 #: Words kept scored in each worker.
 CACHED_WORDS = 200_000
@@ -76,24 +76,23 @@ class _Words(dict):
         return total
 
 
-def _table(counts: DataFrame, unit: str, most: int, languages: list[str]) -> dict[str, tuple[float, ...]]:
-    """Smoothed log frequencies of the `most` commonest units, relative to their mean over the languages."""
-    total = F.sum("n")
-    by = counts.groupBy(unit).agg(total.alias("total"), *(F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)))
-    rows = by.orderBy(F.desc("total"), unit).limit(most).collect()
-    if not rows:
+def _table(counts: DataFrame, unit: str, languages: list[str]) -> dict[str, tuple[float, ...]]:
+    """Smoothed log frequencies of all units, relative to their mean over the languages."""
+    by = counts.groupBy(unit).agg(*(F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)))
+    units, *found = by.toArrow().columns
+    if not len(units):
         return {}
-    n = np.array([row[2:] for row in rows], float)
-    logs = np.log(n + 0.5) - np.log(n.sum(0) + 0.5 * len(rows))
-    return dict(zip([row[0] for row in rows], map(tuple, (logs - logs.mean(1, keepdims=True)).tolist()), strict=True))
+    n = np.column_stack([x.to_numpy() for x in found]).astype(float)
+    logs = np.log(n + 0.5) - np.log(n.sum(0) + 0.5 * len(n))
+    return dict(zip(units.to_pylist(), map(tuple, (logs - logs.mean(1, keepdims=True)).tolist()), strict=True))
 
 
 def train_languages(docs: DataFrame, learn: Column | None = None, text: str = "text", lang: str = "lang", key: str = "doc_id", *, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from at most about `rows` rows that have text and a language and fulfil `learn`.
 
     Rows are drawn by a hash of their key. Word and n-gram counts are made by
-    Spark; the KEPT_WORDS commonest words and KEPT_GRAMS commonest n-grams of each
-    length come to the driver. Without any labelled row the model knows no language.
+    Spark, and those of all words and n-grams of the drawn rows come to the driver.
+    Without any labelled row the model knows no language.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.lit(True) if learn is None else learn))
     there = labelled.count()
@@ -104,11 +103,11 @@ def train_languages(docs: DataFrame, learn: Column | None = None, text: str = "t
         .groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     )
     languages = [row[0] for row in words.select("lang").distinct().orderBy("lang").collect()]
-    tables = [_table(words.where(F.length("word") <= 40), "word", KEPT_WORDS, languages)]
+    tables = [_table(words, "word", languages)]
     for size in range(1, LONGEST_GRAM + 1):
         starts = words.where(F.length("word") + 2 >= size).select("lang", "n", "word", F.explode(F.sequence(F.lit(1), F.length("word") + 3 - size)).alias("at"))
         grams = starts.select("lang", "n", F.substring(F.concat(F.lit(" "), "word", F.lit(" ")), F.col("at"), F.lit(size)).alias("gram"))
-        tables.append(_table(grams, "gram", KEPT_GRAMS, languages))
+        tables.append(_table(grams, "gram", languages))
     words.unpersist()
     return LanguageModel(languages, tables)
 
