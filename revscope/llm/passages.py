@@ -222,7 +222,8 @@ def cut_passages(docs: DataFrame, passages: DataFrame, text: str = "text", key:
             out.append(value)
         return pd.Series(out, dtype=object)
 
-    spans = passages.groupBy(F.col(key).alias("_doc")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("_spans"))
-    joined = docs.join(spans, docs[key] == spans["_doc"], "left")
-    changed = joined.withColumn(text, cut(text, "_spans"))
-    return changed.where(F.col("_spans").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    spans = passages.groupBy(F.col(key).alias("doc")).agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
+    whole = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
+    joined = whole.join(spans, F.col(f"row.`{key}`") == F.col("doc"), "left")
+    changed = joined.withColumn("left", cut(F.col(f"row.`{text}`"), "spans")).where(F.col("spans").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    return changed.select(*(F.col("left").alias(name) if name == text else F.col(f"row.`{name}`") for name in docs.columns))

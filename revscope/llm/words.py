@@ -85,8 +85,8 @@ def compare_pairs(docs: DataFrame, pairs: DataFrame, compare: Callable[[np.ndarr
             for at in range(0, batch.num_rows, 500):
                 out = []
                 for row in batch.slice(at, 500).to_pylist():
-                    if held is None:
-                        held = row
+                    if row["side"] == 0 or held is None:  # documents may be given twice
+                        held = row if row["side"] == 0 else None
                         continue
                     found = compare(np.frombuffer(held["words"], "<u4"), np.frombuffer(row["words"], "<u4"), row)
                     held = None
