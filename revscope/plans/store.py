@@ -61,6 +61,8 @@ MIN_ROWS_PER_FILE = 250_000
 # Parquet row-group size of store copies: small groups let a point lookup
 # read a few MB around its key instead of a 128 MB default group.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Keys that a join on a store names one by one, so that buckets and row groups can be skipped.
+LISTED_KEYS = 10_000
 TIE = "_tie"
 
 
@@ -195,9 +197,16 @@ class ReviewStore:
     def index(self) -> DataFrame:
         return self.read("user_index")
 
-    def keyed_copy(self, key: str) -> DataFrame:
-        """The copy led by ``key`` if there is one, for joins on it."""
+    def keyed_copy(self, key: str, wanted: DataFrame | None = None) -> DataFrame:
+        """The copy led by ``key`` if there is one, for joins on it.
+
+        With few different ``wanted`` keys (a column of that name), Spark opens only their buckets and row groups.
+        """
         copy = "by_user" if key == "user_name" and "by_user" in self.tables else "by_product"
+        if wanted is not None:
+            keys = [row[0] for row in wanted.select(key).distinct().limit(LISTED_KEYS + 1).collect()]
+            if len(keys) <= LISTED_KEYS:
+                return self.read(copy).where(F.col(key).isin(keys) if keys else F.lit(False))
         return self.scan(copy).select(*S.REVIEW_COLUMNS)
 
     def reviews_for(self, products: list | None = None, users: list | None = None, timed: bool = False) -> DataFrame:
