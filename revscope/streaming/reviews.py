@@ -22,7 +22,7 @@ from revscope import schema as S
 from revscope.functions.text import is_nonblank
 from revscope.operators import wide
 from revscope.operators.filters import time_range_condition
-from revscope.session import prepare
+from revscope.session import SESSION_CONF, prepare
 from revscope.sources.lines import classify_lines, ingest_lines
 
 
@@ -134,6 +134,7 @@ def monthly_activity(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(MONTHLY).parquet(sink).groupBy("product_id", "month").agg(latest).select("product_id", "month", "x.*")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 WIDE_ROWS = "row_key binary, generation bigint, user_value binary, version bigint, value binary"
 
 
@@ -188,7 +189,16 @@ def start_wide_reviews(spark: SparkSession, landing: str, sink: str, checkpoint:
     prepare(spark)
     cells = cell_stream(spark, landing, max_files_per_trigger).where(F.col("family").isin(wide.USER_FAMILY, wide.REVIEW_FAMILY))
     rows = cells.groupBy("row_key").transformWithStateInPandas(_CurrentReviews(), WIDE_ROWS, "Append", "none")
-    return _to_files(rows, sink, checkpoint, once)
+    # Several states per key need this store. A stream keeps the settings that it started with.
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, SESSION_CONF[STATE_STORE])
+    try:
+        return _to_files(rows, sink, checkpoint, once)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def wide_reviews(spark: SparkSession, sink: str) -> DataFrame:
