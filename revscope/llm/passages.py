@@ -22,17 +22,17 @@ from revscope.llm.near_copies import edit_distance
 from revscope.llm.quality import slices
 from revscope.llm.words import compare_pairs, mixed, per_text, runs, stored
 
-SEED_WORDS = 8
-#: Of this many neighbouring runs one is a seed, so that any 23 equal words share one.
-SEED_WINDOW = 16
+SEED_WORDS = 6
+#: Of this many neighbouring runs one is a seed, so that any 15 equal words share one.
+SEED_WINDOW = 10
 SHORTEST_PASSAGE = 50
 #: A chain loses this much of a seed's worth, one per word, for each word of a gap on either side.
-GAP_COST = 0.15
+GAP_COST = 0.3
 #: Words of context handed to the alignment on both sides of a chain.
 CONTEXT = 64
 #: What an edit costs beyond a chain, in words, and how far an alignment may fall behind before it ends.
-EDIT_COST = 4
-LARGEST_DROP = 12
+EDIT_COST = 3
+LARGEST_DROP = 20
 #: Parts of a passage that stand in different documents join over as many words between them.
 TOUCHING = 2
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -114,7 +114,7 @@ def _chain_pairs(part: pd.DataFrame, cuts: np.ndarray) -> pd.DataFrame:
 def reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """How many words of each text go on alike, over inserted, deleted and replaced words.
 
-    Each edit must be made up for by three equal words. By the number of edits, the
+    Each edit must be made up for by two or three equal words. By the number of edits, the
     furthest place on each diagonal of the alignment is kept, as long as it is not
     too far behind the best.
     """
