@@ -27,7 +27,7 @@ SEED_WORDS = 6
 SEED_WINDOW = 10
 SHORTEST_PASSAGE = 50
 #: A chain loses this much of a seed's worth, one per word, for each word of a gap on either side.
-GAP_COST = 0.3
+GAP_COST = 0.12
 #: Words of context handed to the alignment on both sides of a chain.
 CONTEXT = 64
 #: What an edit costs beyond a chain, in words, and how far an alignment may fall behind before it ends.
