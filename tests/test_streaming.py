@@ -83,6 +83,15 @@ def test_wide_stream_follows_later_user_versions(spark, scratch):
     assert after(("k1", "user", "u1", 8, "nobody")) == [("k2", "x", 1, "no user yet")]
 
 
+def test_wide_stream_joins_names_and_cells_without_python(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    _land_cells(spark, f"{landing}/1", [("k", "comm", "a", 1, "by a"), ("k", "user", "u1", 1, "a"), ("k", "user", "u1", 2, "b"), ("k", "user", "u1", 3, "a")])
+    query = streams.start_wide_reviews(spark, f"{landing}/*", sink, ckpt)
+    query.awaitTermination()
+    assert {o["operatorName"] for o in query.lastProgress["stateOperators"]} == {"symmetricHashJoin", "dedupe"}
+    assert [tuple(r) for r in streams.wide_reviews(spark, sink).collect()] == [("k", "a", 1, "by a")]
+
+
 def test_monthly_counts_take_late_lines(spark, scratch):
     landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
     waves = [
