@@ -75,9 +75,13 @@ class ReviewLedgerStore:
         return ledger.where(F.col("source_file").isNotNull()).select("source_file")
 
     def reviews(self) -> DataFrame:
-        """Reviews of committed batches; partition pruning skips the others."""
+        """Reviews of committed batches; partition pruning skips the others.
+
+        The ledger has a row per file but few batches, so these go to every task: a join that
+        shuffles by batch would hand a whole batch to one task.
+        """
         data = self.spark.read.schema(BATCHED_REVIEWS).parquet(self.reviews_path)
-        return data.join(self.committed_batches(), "batch", "left_semi").select(*S.REVIEW_COLUMNS)
+        return data.join(bounded_broadcast(self.committed_batches()), "batch", "left_semi").select(*S.REVIEW_COLUMNS)
 
     # -- writing
     def _commit(self, batch: str, files: DataFrame) -> None:
@@ -139,7 +143,8 @@ class VersionedIndex:
         if not _exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], S.USER_INDEX)
         data = self.spark.read.schema(VERSIONED_INDEX).parquet(self.data_path)
-        return data.join(self.published().toDF("version"), "version", "left_semi").select("user_name", "product_id")
+        published = bounded_broadcast(self.published().toDF("version"))
+        return data.join(published, "version", "left_semi").select("user_name", "product_id")
 
     def stage(self, pairs: DataFrame, version: str) -> None:
         """Write the distinct pairs not yet present as a version that isn't published."""

@@ -35,6 +35,20 @@ def test_append_loads_each_file_once(spark, scratch):
     assert {(r.user_name, r.product_id) for r in ledger.index.read().collect()} == {("a", "1"), ("b", "1")}
 
 
+def test_reading_the_store_never_gathers_a_batch_in_one_task(spark, scratch, capsys):
+    base = spark.createDataFrame([("1", "a", datetime(2016, 1, 1), "old")], S.REVIEWS)
+    ledger = ReviewLedgerStore(spark, f"{scratch}/store").create(base)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ledger named very many files
+    try:
+        for table in (ledger.reviews(), ledger.index.read()):
+            table.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_an_uncommitted_batch_stays_invisible(spark, scratch):
     base = spark.createDataFrame([("1", "a", datetime(2016, 1, 1), "old")], S.REVIEWS)
     ledger = ReviewLedgerStore(spark, f"{scratch}/store").create(base)
