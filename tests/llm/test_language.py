@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
 import zlib
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from revscope.llm.language import predict_languages, train_languages
+from revscope.llm.language import WORD, count_words, predict_languages, train_languages
 from revscope.llm.queries import detect_languages
 
 
@@ -20,6 +22,22 @@ def test_number_signs_and_null_texts_are_no_language(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def _seconds(work) -> float:
+    taken = []
+    for _ in range(3):
+        start = time.process_time()
+        work()
+        taken.append(time.process_time() - start)
+    return min(taken)
+
+
+def test_words_are_counted_about_as_fast_as_a_text_is_split():
+    for text in ["x²y ½ m² 12a_b ٣ab Ⅷ", "Ünï-cödé 東京２ 五 ª\U00020001", "a²a a", "", " "]:
+        assert count_words(text) == Counter(WORD.findall(text.lower()))
+    text = " ".join(f"some words {'abcdefghij'[i % 10]}été und größe" for i in range(40_000))
+    assert _seconds(lambda: count_words(text)) < 10 * _seconds(lambda: Counter(text.lower().split()))
+
+
 def test_held_out_documents_are_judged_right(spark, mid_dir):
     found = detect_languages(spark, mid_dir)
     assert found.schema.simpleString() == "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
